@@ -22,7 +22,20 @@ from vidtally.functions import text as tx
 
 @lru_cache(maxsize=4)
 def default_stop_words(language: str) -> tuple[str, ...]:
-    """Spark ML's bundled stop-word list for ``language`` (e.g. ``spanish``, ``english``)."""
+    """Spark ML's bundled stop-word list for ``language`` (``spanish``: 313 words, ``english``: 181).
+
+    Read from the Spark ML jar that ships with PySpark, so no session is needed."""
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    if jars:
+        with zipfile.ZipFile(jars[0]) as z:
+            text = z.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
+        return tuple(w for w in text.split() if w)
     from pyspark.ml.feature import StopWordsRemover
 
     return tuple(StopWordsRemover.loadDefaultStopWords(language))
