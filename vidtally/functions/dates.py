@@ -32,7 +32,7 @@ def duration_seconds(text: Column) -> Column:
 
 def file_day(drop_file: Column) -> Column:
     """The date in a drop file's name ``Extraction_YYYY-MM-DD[ suffix].xlsx``."""
-    return F.try_to_date(F.regexp_extract(drop_file, "Extraction_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(drop_file, "Extraction_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
 
 
 def age_days(created: Column, day: Column) -> Column:
