@@ -108,8 +108,10 @@ def channel_elements(channel_pulls: DataFrame) -> DataFrame:
     return el.withColumn("reason", F.when(missing, "missing_field").when(bad, "bad_number"))
 
 
-def flatten_channel_pulls(channel_pulls: DataFrame) -> DataFrame:
-    """One typed channel row per (ChannelID, ExtractionDay), the latest valid response winning."""
+def flatten_channel_pulls(channel_pulls: DataFrame, with_version: bool = False) -> DataFrame:
+    """One typed channel row per (ChannelID, ExtractionDay), the latest valid response winning.
+
+    ``with_version`` keeps the winner's ``pulled_at`` and ``pull_id`` (for merges)."""
     valid = channel_elements(channel_pulls).where(F.col("reason").isNull())
     rows = valid.select(
         F.col("it.id").alias("ChannelID"), F.col("extraction_day").alias("ExtractionDay"),
@@ -122,8 +124,9 @@ def flatten_channel_pulls(channel_pulls: DataFrame) -> DataFrame:
         ).alias("s"),
     )
     best = rows.groupBy("ChannelID", "ExtractionDay").agg(F.max("s").alias("s"))
+    version = ["s.pulled_at", "s.pull_id"] if with_version else []
     return best.select("s.ChannelName", "s.CreatedOn", "s.views", "s.subscribers", "s.videoNr", "s.UploadPlaylist",
-                       "ChannelID", "ExtractionDay")
+                       "ChannelID", "ExtractionDay", *version)
 
 
 def channel_pull_rejects(channel_pulls: DataFrame) -> DataFrame:
@@ -222,8 +225,10 @@ def video_pull_checks(video_pulls: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def flatten_video_pulls(video_pulls: DataFrame) -> DataFrame:
-    """One typed snapshot row per (video_id, ExtractionDay), the latest valid pull winning."""
+def flatten_video_pulls(video_pulls: DataFrame, with_version: bool = False) -> DataFrame:
+    """One typed snapshot row per (video_id, ExtractionDay), the latest valid pull winning.
+
+    ``with_version`` keeps the winner's ``pulled_at`` and ``pull_id`` (for merges)."""
     valid = video_pull_checks(video_pulls).where(F.col("reason").isNull())
     rows = valid.select(
         "video_id", F.col("extraction_day").alias("ExtractionDay"),
@@ -240,8 +245,9 @@ def flatten_video_pulls(video_pulls: DataFrame) -> DataFrame:
         ).alias("s"),
     )
     best = rows.groupBy("video_id", "ExtractionDay").agg(F.max("s").alias("s"))
+    version = ["s.pulled_at", "s.pull_id"] if with_version else []
     return best.select("s.ChannelID", "video_id", "s.CreatedOn", "s.title", "s.descr", "s.duration", "ExtractionDay",
-                       "s.viewCount", "s.likeCount", "s.commentCount")
+                       "s.viewCount", "s.likeCount", "s.commentCount", *version)
 
 
 def video_pull_rejects(video_pulls: DataFrame) -> DataFrame:
