@@ -21,3 +21,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_daily_extraction_counts_and_rerun(spark, sf001, tmp_path):
+    from tests.compare import spark_rows
+    from vidtally.plans import extraction
+    from vidtally.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    out = str(tmp_path / "drop")
+    first = extraction.daily_extraction(spark, out, t.channel_pulls, t.playlist_pages, t.video_pulls)
+    assert_same(first, sf001, extraction.daily_extraction_sql())
+    day = sorted(r.ExtractionDay for r in first.collect())[0]
+    before = spark_rows(spark.read.parquet(out + "/video_variables"))
+    again = extraction.daily_extraction(spark, out, t.channel_pulls, t.playlist_pages, t.video_pulls, [day])
+    assert {r.ExtractionDay for r in again.collect()} == {day}
+    assert spark_rows(spark.read.parquet(out + "/video_variables")) == before

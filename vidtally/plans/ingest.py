@@ -98,7 +98,7 @@ CHANNEL_COUNTERS = {"views": "statistics.viewCount", "subscribers": "statistics.
 def channel_elements(channel_pulls: DataFrame) -> DataFrame:
     """Every items element of every usable pull (HTTP 200, parsable body), with validity checks."""
     usable = _parse(channel_pulls, schemas.CHANNEL_RESPONSE).where((F.col("http_status") == 200) & _parsed_ok())
-    el = usable.select("pull_id", "extraction_day", "pulled_at", F.explode("j.items").alias("it"))
+    el = usable.select("pull_id", "extraction_day", "pulled_at", "http_status", F.explode("j.items").alias("it"))
     missing = F.lit(False)
     for f in CHANNEL_REQUIRED:
         missing = missing | F.col(f"it.{f}").isNull()
@@ -129,18 +129,18 @@ def flatten_channel_pulls(channel_pulls: DataFrame, with_version: bool = False)
                        "ChannelID", "ExtractionDay", *version)
 
 
-def channel_pull_rejects(channel_pulls: DataFrame) -> DataFrame:
-    """Pulls and items that cannot be flattened, with the reason."""
+def channel_pull_rejects(channel_pulls: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Pulls and items that cannot be flattened, with the reason (plus any ``extra`` pull columns)."""
     parsed = _parse(channel_pulls, schemas.CHANNEL_RESPONSE)
     pull_reason = (
         F.when(F.col("http_status") != 200, "http_error")
         .when(~_parsed_ok(), "bad_json")
         .when(F.coalesce(F.size("j.items"), F.lit(-1)) <= 0, "no_items")
     )
-    pulls = parsed.select("pull_id", F.lit(None).cast("string").alias("ChannelID"), pull_reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    pulls = parsed.select("pull_id", F.lit(None).cast("string").alias("ChannelID"), pull_reason.alias("reason"),
+                          *extra).where(F.col("reason").isNotNull())
     items = channel_elements(channel_pulls).where(F.col("reason").isNotNull()).select(
-        "pull_id", F.col("it.id").alias("ChannelID"), "reason")
+        "pull_id", F.col("it.id").alias("ChannelID"), "reason", *extra)
     return pulls.unionByName(items)
 
 
@@ -250,9 +250,10 @@ def flatten_video_pulls(video_pulls: DataFrame, with_version: bool = False) -> D
                        "s.viewCount", "s.likeCount", "s.commentCount", *version)
 
 
-def video_pull_rejects(video_pulls: DataFrame) -> DataFrame:
+def video_pull_rejects(video_pulls: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Video pulls that cannot be flattened, with the first reason that applies."""
-    return video_pull_checks(video_pulls).where(F.col("reason").isNotNull()).select("pull_id", "video_id", "reason")
+    return video_pull_checks(video_pulls).where(F.col("reason").isNotNull()).select(
+        "pull_id", "video_id", "reason", *extra)
 
 
 def pull_durations(video_pulls: DataFrame) -> DataFrame:
