@@ -1,8 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which
-keeps a fixed-size register array per group, merges partial sketches on the
-map side and is independent of row order and partitioning.  Quantiles use
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg`` /
+``hll_sketch_estimate``): a fixed-size binary sketch per group, merged from
+map-side partial sketches, independent of row order and partitioning.  The
+relative standard error is about 1.04 / sqrt(2^lgK).  Quantiles use
 ``percentile_approx`` (a mergeable Greenwald-Khanna summary) with accuracy
 10,000, i.e. a rank error of at most 1/10,000 of each day's values.
 """
@@ -16,28 +17,32 @@ from vidtally.functions import text as tx
 from vidtally.plans.snapshots import video_deltas
 from vidtally.sources.tables import Tables
 
-# Relative standard deviation of the HyperLogLog++ sketches.  The contracts allow
-# 5% (titles) and 2% (daily videos); these settings keep the bound at several
-# standard deviations while the sketch stays a few kilobytes per group.
-TITLE_RSD = 0.01
-VIDEO_RSD = 0.005
+# Sketch sizes (log2 of the register count).  Titles are allowed 5% error: lgK 14
+# gives about 0.8% standard error (16 KB per group).  Daily videos are allowed 2%:
+# lgK 16 gives about 0.4% (64 KB per day; there is one group per day).
+TITLE_LG_K = 14
+VIDEO_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_titles(drop_videos: DataFrame, rsd: float = TITLE_RSD) -> DataFrame:
-    """Estimated distinct non-NULL titles per channel and drop day."""
+def approx_distinct(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_titles(drop_videos: DataFrame, lg_k: int = TITLE_LG_K) -> DataFrame:
+    """Estimated distinct non-NULL titles per channel and drop day (0 when there is none)."""
     return drop_videos.groupBy("ChannelID", "ExtractionDay").agg(
-        F.approx_count_distinct("title", rsd).cast("double").alias("titles"))
+        F.coalesce(approx_distinct("title", lg_k), F.lit(0.0)).alias("titles"))
 
 
 def approx_distinct_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_titles(Tables(spark, folder).drop_videos)
 
 
-def approx_daily_active_videos(video_pulls: DataFrame, rsd: float = VIDEO_RSD) -> DataFrame:
+def approx_daily_active_videos(video_pulls: DataFrame, lg_k: int = VIDEO_LG_K) -> DataFrame:
     """Estimated distinct video ids requested per extraction day."""
     return video_pulls.groupBy(F.col("extraction_day").alias("ExtractionDay")).agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("videos"))
+        approx_distinct("video_id", lg_k).alias("videos"))
 
 
 def approx_daily_active_videos_job(spark: SparkSession, folder: str) -> DataFrame:
