@@ -58,8 +58,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/vidtally-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder so later stages and retries
-    see exactly the same rows (used where results depend on physical partitioning)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Later stages, retries and repeated actions then see exactly the same rows
+    (needed where values depend on physical partitioning, or where a table is
+    read and then written), the plan above is computed once, and readers get
+    column pruning and statistics from the written files."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -71,7 +71,12 @@ class DropFileLoader:
                 self._write_log(plan.new[table], f"staged_{table}", batch_id)
             self._write_log(plan.rejects, "rejects", batch_id)
             self._write_log(arrival.select("drop_file"), "loaded_files", batch_id)
+            # The results entry marks the batch as planned; appends below may then be repeated safely.
             self._write_log(plan.result(self.spark), "results", batch_id)
+            for table in LOAD_ORDER:
+                if plan.counts[table][0]:
+                    self.store.append(table, plan.new[table])
+            return
         for table in LOAD_ORDER:
             staged = self._read_log(f"staged_{table}", batch_id)
             if staged is not None:
