@@ -37,3 +37,50 @@ def test_daily_extraction_counts_and_rerun(spark, sf001, tmp_path):
     again = extraction.daily_extraction(spark, out, t.channel_pulls, t.playlist_pages, t.video_pulls, [day])
     assert {r.ExtractionDay for r in again.collect()} == {day}
     assert spark_rows(spark.read.parquet(out + "/video_variables")) == before
+
+
+def test_chain_walk_odd_chains(spark, tmp_path):
+    """Made-up page chains: a loop, a missing page, an unparsable page, a retried page, an orphan page."""
+    import datetime as dt
+    import json
+
+    from vidtally import schemas
+    from vidtally.plans import ingest as g
+
+    day = dt.date(2025, 3, 1)
+    t0 = dt.datetime(2025, 3, 1, 8)
+
+    def page(pid, playlist, token, nxt, vids, minutes=0, raw=None):
+        body = raw if raw is not None else json.dumps(
+            {"items": [{"snippet": {"resourceId": {"videoId": v}}} for v in vids], "pageInfo": {"totalResults": 9},
+             **({"nextPageToken": nxt} if nxt else {})})
+        return (pid, playlist, day, token, t0 + dt.timedelta(minutes=minutes), body)
+
+    rows = [
+        page(1, "UUloop", None, "a", ["v1"]), page(2, "UUloop", "a", "b", ["v2"]), page(3, "UUloop", "b", "a", ["v3"]),
+        page(4, "UUgap", None, "x", ["v1", "v1"]), page(5, "UUgap", "y", None, ["v9"]),
+        page(6, "UUbad", None, "p", ["w1"]), page(7, "UUbad", "p", None, [], raw='{"items": [ {"snip'),
+        page(8, "UUretry", None, "t", ["r1"]), page(9, "UUretry", "t", None, ["r2"]),
+        page(10, "UUretry", "t", None, ["r3", "r2"], minutes=5),
+        page(11, "UUnostart", "q", None, ["z"]),
+        page(12, "UUempty", None, None, []),
+    ]
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.compare import assert_same
+
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    path = str(folder / "playlist_pages.parquet")
+    cols = list(zip(*rows))
+    pq.write_table(pa.table({
+        "page_id": pa.array(cols[0], pa.int64()), "playlist_id": pa.array(cols[1]),
+        "extraction_day": pa.array(cols[2], pa.date32()), "page_token": pa.array(cols[3], pa.string()),
+        "pulled_at": pa.array(cols[4], pa.timestamp("us", tz="UTC")), "body": pa.array(cols[5]),
+    }), path)
+    pages = spark.read.schema(schemas.PLAYLIST_PAGES).parquet(path)
+    got = {r.playlist_id: (r.pages, r.videos, r.complete) for r in g.playlist_chain_walk(pages).collect()}
+    assert got == {"UUloop": (3, 3, False), "UUgap": (1, 1, False), "UUbad": (1, 1, False),
+                   "UUretry": (2, 3, True), "UUempty": (1, 0, True)}
+    assert_same(g.playlist_chain_walk(pages), str(folder), g.PLAYLIST_CHAIN_WALK_SQL)

@@ -10,10 +10,6 @@ Rejected responses are kept with a reason instead of failing the run.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +19,7 @@ from vidtally.functions import text as tx
 from vidtally.functions.dates import duration_seconds, parse_utc_date
 from vidtally.functions.numbers import decimal_int, is_decimal_int
 from vidtally.operators.ordinals import dense_ordinal
+from vidtally.session import cut_lineage
 from vidtally.sources.tables import Tables
 
 BATCH_SIZE = 50
@@ -396,67 +393,52 @@ WHERE l.video_id IS NULL OR p.video_id IS NULL
 """
 
 
-WALK_SCHEMA = T.StructType([
-    T.StructField("playlist_id", T.StringType()),
-    T.StructField("ExtractionDay", T.DateType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("step", T.LongType()),
-    T.StructField("complete", T.BooleanType()),
-])
-
-
-def _walk_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow one playlist-day's token chain from its first page (pages already deduplicated)."""
-    by_token = {}
-    start = None
-    for row in pdf.itertuples(index=False):
-        if row.page_token is None:
-            start = row
-        else:
-            by_token[row.page_token] = row
-    out_pages, steps = [], []
-    complete = False
-    seen = set()
-    cur, step = start, 0
-    while cur is not None:
-        if not cur.ok:
-            break
-        out_pages.append(cur.page_id)
-        steps.append(step)
-        nxt = cur.next_token
-        if nxt is None:
-            complete = True
-            break
-        if nxt in seen:
-            break
-        seen.add(nxt)
-        cur = by_token.get(nxt)
-        step += 1
-    key = pdf.iloc[0]
-    if not out_pages:
-        out_pages, steps = [None], [None]
-    return pd.DataFrame({
-        "playlist_id": key.playlist_id, "ExtractionDay": key.extraction_day,
-        "page_id": pd.array(out_pages, dtype="Int64"), "step": pd.array(steps, dtype="Int64"),
-        "complete": complete,
-    })
-
-
-def walk_playlists(playlist_pages: DataFrame) -> DataFrame:
-    """Walked parsable pages of each chain that has a first page: (playlist_id, ExtractionDay,
-    page_id, step, complete); a chain with no parsable first page yields one row with NULL page_id.
-
-    The token-to-page table is deduplicated in Spark (latest pull per token wins);
-    the sequential walk itself runs per playlist-day in ``applyInPandas`` over
-    compact rows (ids and tokens only), since following a pointer chain is
-    inherently ordered within a chain while different chains run in parallel."""
+def _page_nodes(playlist_pages: DataFrame) -> DataFrame:
+    """One node per (playlist, day, token), the latest pull winning: the page graph's vertices."""
     pages = playlist_pages_parsed(playlist_pages)
     latest = pages.groupBy("playlist_id", "extraction_day", "page_token").agg(
         F.max(F.struct("pulled_at", "page_id", "ok", "next_token")).alias("s"))
-    compact = latest.select("playlist_id", "extraction_day", "page_token", "s.page_id", "s.ok", "s.next_token")
-    has_start = compact.where(F.col("page_token").isNull()).select("playlist_id", "extraction_day").distinct()
-    compact = compact.join(has_start, ["playlist_id", "extraction_day"], "left_semi")
-    return compact.groupBy("playlist_id", "extraction_day").applyInPandas(_walk_group, WALK_SCHEMA)
+    return latest.select("playlist_id", "extraction_day", "page_token", "s.page_id", "s.ok", "s.next_token")
+
+
+def walk_playlists(playlist_pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Pages reached by following each chain from its first page: (playlist_id, ExtractionDay,
+    page_id, ok, is_start, complete).
+
+    A chain is a linked list (page -> page whose token is this page's
+    nextPageToken), and one playlist may hold most pages, so the walk is done by
+    pointer doubling with joins rather than page by page in one task: after
+    round k the reached set holds the first 2^k pages of every chain, and the
+    jump table maps each page to the page 2^k steps ahead.  It stops when no
+    chain grows, after about log2(longest chain) rounds.  A repeated token
+    (a cycle) simply stops the growth, as in a sequential walk; an unparsable
+    page is reached but has no successor."""
+    nodes = cut_lineage(_page_nodes(playlist_pages), "walk-nodes")
+    g = ["playlist_id", "extraction_day"]
+    targets = nodes.select(*g, F.col("page_token").alias("next_token"), F.col("page_id").alias("dst"))
+    jump = nodes.where(F.col("ok") & F.col("next_token").isNotNull()).join(targets, [*g, "next_token"]).select(
+        F.col("page_id").alias("src"), "dst")
+    jump = cut_lineage(jump, "walk-jump")
+    reached = cut_lineage(nodes.where(F.col("page_token").isNull()).select("page_id"), "walk-reached")
+    size = reached.count()
+    for _ in range(max_rounds):
+        ahead = reached.join(jump, reached["page_id"] == jump["src"]).select(F.col("dst").alias("page_id"))
+        grown = cut_lineage(reached.union(ahead).distinct(), "walk-reached")
+        new_size = grown.count()
+        reached = grown
+        if new_size == size:
+            break
+        size = new_size
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = cut_lineage(a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src"), F.col("b.dst")),
+                           "walk-jump")
+    else:
+        raise RuntimeError("page chains longer than 2^max_rounds pages")
+    walked = nodes.join(reached, "page_id", "left_semi")
+    ends = walked.groupBy(*g).agg(F.max(F.col("ok") & F.col("next_token").isNull()).alias("complete"))
+    return walked.join(ends, g).select(
+        "playlist_id", F.col("extraction_day").alias("ExtractionDay"), "page_id", "ok",
+        F.col("page_token").isNull().alias("is_start"), "complete")
 
 
 def playlist_chain_walk(playlist_pages: DataFrame) -> DataFrame:
@@ -464,17 +446,18 @@ def playlist_chain_walk(playlist_pages: DataFrame) -> DataFrame:
     page's totalResults."""
     walked = walk_playlists(playlist_pages)
     pages = playlist_pages_parsed(playlist_pages).select("page_id", "video_ids", "total_results")
-    with_pages = walked.join(pages, "page_id", "left")
-    summary = with_pages.groupBy("playlist_id", "ExtractionDay").agg(
-        F.count("page_id").alias("pages"),
+    with_pages = walked.join(pages, "page_id")
+    keys = ["playlist_id", "ExtractionDay"]
+    summary = with_pages.groupBy(*keys).agg(
+        F.sum(F.col("ok").cast("long")).alias("pages"),
         F.max("complete").alias("complete"),
-        F.max(F.when(F.col("step") == 0, F.col("total_results"))).alias("total_results"),
+        F.max(F.when(F.col("is_start"), F.col("total_results"))).alias("total_results"),
     )
     videos = (
-        with_pages.select("playlist_id", "ExtractionDay", F.explode("video_ids").alias("v"))
-        .groupBy("playlist_id", "ExtractionDay").agg(F.count_distinct("v").alias("videos"))
+        with_pages.where(F.col("ok")).select(*keys, F.explode("video_ids").alias("v"))
+        .groupBy(*keys).agg(F.count_distinct("v").alias("videos"))
     )
-    return summary.join(videos, ["playlist_id", "ExtractionDay"], "left").select(
+    return summary.join(videos, keys, "left").select(
         "playlist_id", "ExtractionDay", "pages", F.coalesce("videos", F.lit(0)).alias("videos"), "complete",
         "total_results")
 
