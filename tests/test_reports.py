@@ -20,3 +20,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(r.channel_metric_pivot_job, r.CHANNEL_METRIC_PIVOT_SQL),
+                                     (r.video_metric_pivot_job, r.VIDEO_METRIC_PIVOT_SQL)])
+def test_pivots_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

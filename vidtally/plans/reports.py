@@ -367,3 +367,59 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY gain DESC, ChannelID) AS INTEGER)
 SELECT r.rank, r.ChannelID, d.ChannelName, r.gain, r.views_gain
 FROM r LEFT JOIN channel_details d ON d.ChannelID = r.ChannelID WHERE r.rank <= 10
 """
+
+
+# ---------------------------------------------------------------- wide views of the long tables
+
+def channel_metric_pivot(channel_evolution: DataFrame, channel_details: DataFrame) -> DataFrame:
+    """The dashboard's wide channel table: mean of each Actuals attribute per day and channel name,
+    built from the channel long table (one column per attribute, fixed list, one aggregation)."""
+    from vidtally.operators.reshape import to_wide
+
+    long_rows = channel_over_time(channel_evolution, channel_details).where(F.col("AnalysisType") == "Actuals")
+    named = long_rows.join(_names(channel_details), "ChannelID").where(F.col("ChannelName").isNotNull())
+    return to_wide(named, ["ExtractionDay", "ChannelName"], CHANNEL_METRICS)
+
+
+def channel_metric_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return channel_metric_pivot(t.channel_evolution, t.channel_details)
+
+
+CHANNEL_METRIC_PIVOT_SQL = """
+SELECT e.ExtractionDay, d.ChannelName, avg(e.views) AS views, avg(e.subscribers) AS subscribers,
+       avg(e.videoNr) AS videoNr
+FROM channel_evolution e JOIN channel_details d ON d.ChannelID = e.ChannelID
+WHERE d.ChannelName IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def video_metric_pivot(video_variables: DataFrame, video_statics: DataFrame, channel_details: DataFrame) -> DataFrame:
+    """The dashboard's wide video table: mean of each Actuals attribute per day, channel name,
+    title, description and creation date, from the video long table joined to names and
+    video attributes; rows with a missing grouping value drop out, as the original pivot did."""
+    from vidtally.operators.reshape import to_wide
+    from vidtally.plans.snapshots import video_over_time
+
+    long_rows = video_over_time(video_variables, video_statics).where(F.col("AnalysisType") == "Actuals")
+    attrs = video_statics.select("ChannelID", "video_id", "title", "descr", "CreatedOn")
+    keys = ["ExtractionDay", "ChannelName", "title", "descr", "CreatedOn"]
+    rows = long_rows.join(_names(channel_details), "ChannelID").join(attrs, ["ChannelID", "video_id"]).na.drop(
+        subset=keys)
+    return to_wide(rows, keys, VIDEO_METRICS + ["VideoAge"])
+
+
+def video_metric_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return video_metric_pivot(t.video_variables, t.video_statics, t.channel_details)
+
+
+VIDEO_METRIC_PIVOT_SQL = """
+SELECT v.ExtractionDay, d.ChannelName, s.title, s.descr, s.CreatedOn, avg(v.viewCount) AS viewCount,
+       avg(v.likeCount) AS likeCount, avg(v.commentCount) AS commentCount,
+       avg(datediff('day', s.CreatedOn, v.ExtractionDay)) AS VideoAge
+FROM video_variables v JOIN video_statics s ON s.video_id = v.video_id
+JOIN channel_details d ON d.ChannelID = s.ChannelID
+WHERE d.ChannelName IS NOT NULL AND s.title IS NOT NULL AND s.descr IS NOT NULL AND s.CreatedOn IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5
+"""
