@@ -191,7 +191,7 @@ WITH f AS (
   FROM (SELECT drop_file, file_modified FROM drop_channels UNION ALL SELECT drop_file, file_modified FROM drop_videos)
   GROUP BY 1
 )
-SELECT drop_file, file_day, arrived, CAST(datediff('day', file_day, CAST(arrived AS DATE)) AS INTEGER) AS lag_days,
+SELECT drop_file, file_day, arrived, CAST(datediff('day', file_day, CAST(timezone('UTC', arrived) AS DATE)) AS INTEGER) AS lag_days,
        EXISTS (SELECT 1 FROM f g WHERE g.file_day > f.file_day AND g.arrived < f.arrived) AS out_of_order
 FROM f
 """

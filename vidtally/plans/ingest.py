@@ -177,7 +177,7 @@ WITH u AS (
 """
 
 FLATTEN_CHANNEL_PULLS_SQL = _CHANNEL_ELEMENTS_SQL + """
-SELECT title AS ChannelName, CAST(CAST(published AS TIMESTAMPTZ) AS DATE) AS CreatedOn, CAST(vc AS BIGINT) AS views,
+SELECT title AS ChannelName, CAST(timezone('UTC', CAST(published AS TIMESTAMPTZ)) AS DATE) AS CreatedOn, CAST(vc AS BIGINT) AS views,
        CAST(sc AS BIGINT) AS subscribers, CAST(nc AS BIGINT) AS videoNr, up AS UploadPlaylist, id AS ChannelID,
        extraction_day AS ExtractionDay
 FROM r WHERE reason IS NULL
@@ -306,7 +306,7 @@ WITH p AS (
 """
 
 FLATTEN_VIDEO_PULLS_SQL = _VIDEO_CHECKS_SQL + f"""
-SELECT ch AS ChannelID, video_id, CAST(CAST(pub AS TIMESTAMPTZ) AS DATE) AS CreatedOn, title, descr,
+SELECT ch AS ChannelID, video_id, CAST(timezone('UTC', CAST(pub AS TIMESTAMPTZ)) AS DATE) AS CreatedOn, title, descr,
        CAST({_DURATION_SQL.format(t='dur')} AS BIGINT) AS duration, extraction_day AS ExtractionDay,
        CAST(vc AS BIGINT) AS viewCount, coalesce(CAST(lc AS BIGINT), 0) AS likeCount,
        coalesce(CAST(cc AS BIGINT), 0) AS commentCount

@@ -67,6 +67,6 @@ WITH c AS (
 SELECT extraction_day AS ExtractionDay, count(*) AS pulls, count(*) FILTER (WHERE ok) AS valid,
        count(*) FILTER (WHERE NOT ok) AS rejected, count(DISTINCT video_id) AS videos,
        count(*) - count(DISTINCT video_id) AS repeated,
-       count(*) FILTER (WHERE CAST(pulled_at AS DATE) > extraction_day) AS late
+       count(*) FILTER (WHERE CAST(timezone('UTC', pulled_at) AS DATE) > extraction_day) AS late
 FROM c GROUP BY 1
 """
