@@ -423,3 +423,22 @@ JOIN channel_details d ON d.ChannelID = s.ChannelID
 WHERE d.ChannelName IS NOT NULL AND s.title IS NOT NULL AND s.descr IS NOT NULL AND s.CreatedOn IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
+
+
+# Column labels the dashboard shows instead of metric names.
+DISPLAY_LABELS = {
+    "commentCount": "💬",
+    "viewCount": "👀",
+    "views": "👀",
+    "subscribers": "📈",
+    "videoNr": "🎥",
+    "likeCount": "👍",
+    "ChannelName": "📺",
+    "VideoAge": "Days⌛",
+    "status_at": "Status at",
+}
+
+
+def display_labels(df: DataFrame) -> DataFrame:
+    """Rename metric columns to the dashboard's display labels (a projection, no data movement)."""
+    return df.withColumnsRenamed({c: DISPLAY_LABELS[c] for c in df.columns if c in DISPLAY_LABELS})
