@@ -4,7 +4,7 @@ For an anchor day A every entity gets candidate forecasts for A + h: its value
 on A (carry forward) and the value on A plus h times a least-squares slope of
 its last k snapshots up to A, optionally damped.  The candidate is chosen by
 replaying the same forecast one horizon earlier (anchor A - h, target A, both
-inside the training rows), using the error measure the forecast is judged by.
+inside the training rows), using the error measure the forecast is evaluated with.
 Everything is window functions and grouped aggregates; nothing is collected
 except the handful of backtest scores.
 """
@@ -47,7 +47,11 @@ def _choose(history: DataFrame, key: str, value: str, anchor: dt.date, horizon:
     joined = back.join(truth, key)
     names = [c for c in back.columns if c != key]
     err = (lambda c: F.abs(F.col(c) - F.col("_y")))
-    agg = F.avg if score == "mean" else F.median
+    def agg(c: Column) -> Column:
+        # Medians are approximate (bounded memory per aggregate); 1/10,000 rank error is ample
+        # for choosing between candidate rules.
+        return F.avg(c) if score == "mean" else F.percentile_approx(c, 0.5, 10_000)
+
     row = joined.agg(*[agg(err(c)).alias(c) for c in names]).first()
     if row is None or row[default] is None:
         return default
@@ -69,13 +73,13 @@ def forecast(history: DataFrame, key: str, value: str, horizon: int = HORIZON, s
 
 
 def subscriber_forecast(channel_evolution: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Channel subscribers a horizon past the training window (judged by mean absolute error)."""
+    """Channel subscribers a horizon past the training window (evaluated by mean absolute error)."""
     return forecast(channel_evolution, "ChannelID", "subscribers", horizon, "mean", "cf")
 
 
 def views_forecast(video_variables: DataFrame, video_statics: DataFrame | None = None,
                    horizon: int = HORIZON) -> DataFrame:
-    """Video views a horizon past the training window (judged by median absolute error); the
+    """Video views a horizon past the training window (evaluated by median absolute error); the
     default is the two-snapshot trend, replaced only when the backtest finds a better rule."""
     return forecast(video_variables, "video_id", "viewCount", horizon, "median", "k2_d100")
 
