@@ -31,6 +31,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vidta
     )
 
 
+# Settings this library is designed for on a cluster (set them in the cluster's defaults or
+# the session builder): adaptive execution sizes and merges shuffle partitions and splits
+# skewed join partitions; a high initial partition count keeps tasks spill-free at the
+# largest stage, and adaptive coalescing removes the cost of that count on small stages.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, configuring it when needed.
 
