@@ -79,9 +79,21 @@ SELECT batch, string_agg(id, ',' ORDER BY id) AS ids, CAST(count(*) AS INTEGER)
 # ---------------------------------------------------------------- channel responses
 
 def _parse(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the parsed body as ``j``; rows that already carry ``j`` are passed through, so a
+    caller can parse (and materialise) once and derive several results from it."""
+    if "j" in df.columns:
+        return df
     return df.withColumn("j", F.from_json("body", schema, schemas.JSON_OPTIONS))
 
 
+def parse_channel_pulls(channel_pulls: DataFrame) -> DataFrame:
+    return _parse(channel_pulls, schemas.CHANNEL_RESPONSE)
+
+
+def parse_video_pulls(video_pulls: DataFrame) -> DataFrame:
+    return _parse(video_pulls, schemas.VIDEO_RESPONSE)
+
+
 def _parsed_ok() -> F.Column:
     return F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
 

@@ -28,8 +28,10 @@ class KeyedUpsert:
     """foreachBatch sink keeping, per key, the row with the greatest (pulled_at, pull_id)."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, source_schema: T.StructType, keys: list[str],
-                 winners: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame]):
+                 winners: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame],
+                 parse: Callable[[DataFrame], DataFrame] = lambda b: b):
         self.spark = spark
+        self.parse = parse
         self.table_path = f"{root}/{name}_snapshots"
         self.rejects_path = f"{root}/{name}_rejects"
         self.source_schema = source_schema
@@ -51,6 +53,7 @@ class KeyedUpsert:
         return self.spark.read.parquet(self.rejects_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(self.parse(batch), "batch")
         (self.rejects(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejects_path))
         new = cut_lineage(self.winners(batch))
@@ -67,12 +70,14 @@ class KeyedUpsert:
 
 def video_upsert(spark: SparkSession, root: str) -> KeyedUpsert:
     return KeyedUpsert(spark, root, "video", schemas.VIDEO_PULLS, ["video_id", "ExtractionDay"],
-                       lambda b: ingest.flatten_video_pulls(b, with_version=True), ingest.video_pull_rejects).create()
+                       lambda b: ingest.flatten_video_pulls(b, with_version=True), ingest.video_pull_rejects,
+                       ingest.parse_video_pulls).create()
 
 
 def channel_upsert(spark: SparkSession, root: str) -> KeyedUpsert:
     return KeyedUpsert(spark, root, "channel", schemas.CHANNEL_PULLS, ["ChannelID", "ExtractionDay"],
-                       lambda b: ingest.flatten_channel_pulls(b, with_version=True), ingest.channel_pull_rejects).create()
+                       lambda b: ingest.flatten_channel_pulls(b, with_version=True), ingest.channel_pull_rejects,
+                       ingest.parse_channel_pulls).create()
 
 
 def start_stream(spark: SparkSession, source_dir: str, sink, source_schema: T.StructType, checkpoint: str,
