@@ -70,3 +70,12 @@ def test_workbook_reader(spark, tmp_path):
         ("Extraction_2025-01-01 (1).xlsx", 4, "v1", dt.date(2025, 1, 1), " a\r\nb\x01 "),
         ("Extraction_2025-01-01 (1).xlsx", 7, "v2", None, "12"),
     ]
+
+
+def test_job_registry_builds_plans(spark, sf0001):
+    from vidtally.jobs import JOBS
+
+    writers = {"model_export", "read_model_files", "daily_extraction"}
+    for name, job in JOBS.items():
+        if name not in writers:
+            assert job(spark, sf0001).columns, name
