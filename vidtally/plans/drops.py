@@ -319,7 +319,7 @@ FROM f a JOIN f b ON a.file_day = b.file_day
 def drop_constraint_violations(drop_channels: DataFrame, drop_videos: DataFrame) -> DataFrame:
     """One row per drop row and broken rule: null, too_long, bad_number or duplicate_key.
 
-    Row-local rules are one projection; the duplicate-key rule is a window over
+    Row-local rules are one projection; the duplicate-key rule counts keys over
     a projection of just the key and the row position."""
 
     def local(df: DataFrame, sheet: str, required: list[str], limits: dict[str, int], text_counters: list[str]):
@@ -338,10 +338,12 @@ def drop_constraint_violations(drop_channels: DataFrame, drop_videos: DataFrame)
                          F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
     def dups(df: DataFrame, sheet: str, key: str) -> DataFrame:
+        # Keys are counted with a partially aggregated groupBy (a heavily repeated key is
+        # combined on the mappers), then the repeated keys pick their rows with a semi join.
         keyed = df.select("drop_file", "sheet_row", key, "ExtractionDay").where(
             F.col(key).isNotNull() & F.col("ExtractionDay").isNotNull())
-        counted = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key, "ExtractionDay")))
-        return counted.where(F.col("_n") > 1).select(
+        repeated = keyed.groupBy(key, "ExtractionDay").count().where(F.col("count") > 1).drop("count")
+        return keyed.join(repeated, [key, "ExtractionDay"], "left_semi").select(
             F.lit(sheet).alias("sheet"), "drop_file", "sheet_row", F.lit("duplicate_key").alias("rule"))
 
     ch = local(drop_channels, "channels", ["ChannelID", "CreatedOn", "ExtractionDay"] + CHANNEL_COUNTERS,

@@ -22,32 +22,42 @@ from vidtally.plans import ingest
 from vidtally.session import cut_lineage
 
 VERSION = ["pulled_at", "pull_id"]
+BUCKETS = 32
 
 
 class KeyedUpsert:
-    """foreachBatch sink keeping, per key, the row with the greatest (pulled_at, pull_id)."""
+    """foreachBatch sink keeping, per key, the row with the greatest (pulled_at, pull_id).
+
+    The table is partitioned by day and by a hash bucket of the id, so a batch
+    rewrites only the (day, bucket) partitions its keys fall into: a few late
+    pulls for an old day touch a few small partitions, not the whole day."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, source_schema: T.StructType, keys: list[str],
                  winners: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame],
-                 parse: Callable[[DataFrame], DataFrame] = lambda b: b):
+                 parse: Callable[[DataFrame], DataFrame] = lambda b: b, buckets: int = BUCKETS):
         self.spark = spark
         self.parse = parse
         self.table_path = f"{root}/{name}_snapshots"
         self.rejects_path = f"{root}/{name}_rejects"
         self.source_schema = source_schema
         self.keys = keys
+        self.buckets = buckets
         self.winners = winners
         self.rejects = rejects
-        self.schema = winners(spark.createDataFrame([], source_schema)).schema
-        self.columns = [c for c in self.schema.fieldNames() if c not in VERSION]
+        self.columns = winners(spark.createDataFrame([], source_schema)).columns
+        self.columns = [c for c in self.columns if c not in VERSION]
+        self.schema = self._bucketed(winners(spark.createDataFrame([], source_schema))).schema
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int"))
 
     def create(self) -> KeyedUpsert:
-        self.spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("ExtractionDay").parquet(
-            self.table_path)
+        (self.spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("ExtractionDay", "bucket")
+         .parquet(self.table_path))
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.table_path)
+        return self.spark.read.schema(self.schema).parquet(self.table_path).drop("bucket")
 
     def read_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path)
@@ -56,16 +66,22 @@ class KeyedUpsert:
         batch = cut_lineage(self.parse(batch), "batch")
         (self.rejects(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejects_path))
-        new = cut_lineage(self.winners(batch))
-        days = [r[0] for r in new.select("ExtractionDay").distinct().collect()]
-        if not days:
+        new = cut_lineage(self._bucketed(self.winners(batch)))
+        touched = {}
+        for day, bucket in new.select("ExtractionDay", "bucket").distinct().collect():
+            touched.setdefault(day, []).append(bucket)
+        if not touched:
             return
-        stored = self.read().where(F.col("ExtractionDay").isin(days))
-        rest = [c for c in self.columns if c not in self.keys]
+        # One predicate per day on the two partition columns, so the read prunes to touched partitions.
+        where = F.lit(False)
+        for day, buckets in touched.items():
+            where = where | ((F.col("ExtractionDay") == F.lit(day)) & F.col("bucket").isin(buckets))
+        stored = self.spark.read.schema(self.schema).parquet(self.table_path).where(where)
+        rest = [c for c in self.schema.fieldNames() if c not in self.keys and c not in VERSION]
         best = stored.unionByName(new).groupBy(*self.keys).agg(F.max(F.struct(*VERSION, *rest)).alias("_s"))
         merged = cut_lineage(best.select(*self.keys, "_s.*").select(*self.schema.fieldNames()))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ExtractionDay")
-         .parquet(self.table_path))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ExtractionDay", "bucket").parquet(self.table_path))
 
 
 def video_upsert(spark: SparkSession, root: str) -> KeyedUpsert:
