@@ -152,7 +152,7 @@ def midnight_straddle_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 MIDNIGHT_STRADDLE_ROWS_SQL = f"""
 SELECT sheet, drop_file, {FILE_DAY_SQL} AS file_day, count(*) AS rows,
-       sum(CASE WHEN ExtractionDay IS NOT DISTINCT FROM {FILE_DAY_SQL} THEN 0 ELSE 1 END) AS shifted
+       CAST(sum(CASE WHEN ExtractionDay IS NOT DISTINCT FROM {FILE_DAY_SQL} THEN 0 ELSE 1 END) AS BIGINT) AS shifted
 FROM (SELECT 'channels' AS sheet, drop_file, ExtractionDay FROM drop_channels
       UNION ALL SELECT 'videos', drop_file, ExtractionDay FROM drop_videos)
 GROUP BY 1, 2 HAVING shifted > 0
