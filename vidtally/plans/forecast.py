@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vidtally.sources.tables import Tables
+
 HORIZON = 7
 WINDOWS = (2, 3, 5, 8, 16)
 DAMPING = (1.0, 0.75, 0.5)
@@ -84,14 +86,10 @@ def views_forecast(video_variables: DataFrame, video_statics: DataFrame | None =
     return forecast(video_variables, "video_id", "viewCount", horizon, "median", "k2_d100")
 
 
-def subscriber_forecast_job(spark, folder: str) -> DataFrame:
-    from vidtally.sources.tables import Tables
-
+def subscriber_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return subscriber_forecast(Tables(spark, folder).channel_evolution)
 
 
-def views_forecast_job(spark, folder: str) -> DataFrame:
-    from vidtally.sources.tables import Tables
-
+def views_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return views_forecast(t.video_variables, t.video_statics)

@@ -10,15 +10,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidtally.functions import text as tx
 from vidtally.functions.dates import age_days
+from vidtally.operators.reshape import to_wide
 from vidtally.operators.selection import channel_selection
 from vidtally.operators.topk import top_k, top_k_per_group
 from vidtally.operators.words import cloud_word_counts, default_stop_words, with_weight
-from vidtally.plans.snapshots import CHANNEL_METRICS, CHANNEL_OVER_TIME_SQL, VIDEO_METRICS, channel_over_time
+from vidtally.plans.snapshots import (CHANNEL_METRICS, CHANNEL_OVER_TIME_SQL, VIDEO_METRICS, channel_over_time,
+                                      video_over_time)
 from vidtally.sources.tables import Tables
 
 
@@ -289,8 +291,6 @@ def extraction_days(channel_evolution: DataFrame, video_variables: DataFrame) ->
         .union(video_variables.select(F.col("ExtractionDay").alias("day")))
         .distinct()
     )
-    from pyspark.sql import Window
-
     ranked = days.withColumn("position", F.row_number().over(Window.orderBy(F.desc("day"))))
     return ranked.withColumn("is_default", F.col("position") == 1)
 
@@ -374,8 +374,6 @@ FROM r LEFT JOIN channel_details d ON d.ChannelID = r.ChannelID WHERE r.rank <=
 def channel_metric_pivot(channel_evolution: DataFrame, channel_details: DataFrame) -> DataFrame:
     """The dashboard's wide channel table: mean of each Actuals attribute per day and channel name,
     built from the channel long table (one column per attribute, fixed list, one aggregation)."""
-    from vidtally.operators.reshape import to_wide
-
     long_rows = channel_over_time(channel_evolution, channel_details).where(F.col("AnalysisType") == "Actuals")
     named = long_rows.join(_names(channel_details), "ChannelID").where(F.col("ChannelName").isNotNull())
     return to_wide(named, ["ExtractionDay", "ChannelName"], CHANNEL_METRICS)
@@ -398,9 +396,6 @@ def video_metric_pivot(video_variables: DataFrame, video_statics: DataFrame, cha
     """The dashboard's wide video table: mean of each Actuals attribute per day, channel name,
     title, description and creation date, from the video long table joined to names and
     video attributes; rows with a missing grouping value drop out, as the original pivot did."""
-    from vidtally.operators.reshape import to_wide
-    from vidtally.plans.snapshots import video_over_time
-
     long_rows = video_over_time(video_variables, video_statics).where(F.col("AnalysisType") == "Actuals")
     attrs = video_statics.select("ChannelID", "video_id", "title", "descr", "CreatedOn")
     keys = ["ExtractionDay", "ChannelName", "title", "descr", "CreatedOn"]
