@@ -22,7 +22,7 @@ from vidtally.plans import ingest
 from vidtally.session import cut_lineage
 
 VERSION = ["pulled_at", "pull_id"]
-BUCKETS = 32
+BUCKETS = 8
 
 
 class KeyedUpsert:
