@@ -1,58 +1,67 @@
 """Keeping the stored video long table current without rebuilding it.
 
-The long table is stored partitioned by a hash bucket of video_id.  When new
-or late snapshots arrive, only the series of the videos they touch are
-recomputed (a late snapshot changes its own rows and the Evolution rows of the
-next snapshot), and only the buckets holding those videos are rewritten, with
-dynamic partition overwrite.  Untouched buckets are never read or written.
+The long table is stored partitioned by ExtractionDay.  When new or late
+snapshots arrive, the rows that change are the arrivals themselves and, for a
+late arrival, the next snapshot of the same video (its Evolution values now
+compare with the late one).  Only those (video, day) rows are recomputed, and
+only the day partitions holding them are rewritten, with dynamic partition
+overwrite; the other rows of those days are carried over unchanged.  A daily
+refresh therefore rewrites the new day plus the few days late rows touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidtally.plans.snapshots import video_over_time
 from vidtally.session import cut_lineage
 
-BUCKETS = 64
 LONG_SCHEMA = T.StructType([
-    T.StructField("ChannelID", T.StringType()), T.StructField("ExtractionDay", T.DateType()),
-    T.StructField("video_id", T.StringType()), T.StructField("Attribute", T.StringType()),
-    T.StructField("AnalysisType", T.StringType()), T.StructField("Values", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("ChannelID", T.StringType()), T.StructField("video_id", T.StringType()),
+    T.StructField("Attribute", T.StringType()), T.StructField("AnalysisType", T.StringType()),
+    T.StructField("Values", T.DoubleType()), T.StructField("ExtractionDay", T.DateType()),
 ])
+COLUMNS = ["ChannelID", "ExtractionDay", "video_id", "Attribute", "AnalysisType", "Values"]
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
+def write_long_table(long_rows: DataFrame, path: str) -> None:
+    """Store a video long table partitioned by day (replacing what is there)."""
+    long_rows.select(*LONG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("ExtractionDay").parquet(path)
 
 
-def write_long_table(long_rows: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Store a video long table partitioned by video bucket (replacing what is there)."""
-    long_rows.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def read_long_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LONG_SCHEMA).parquet(path).select(*COLUMNS)
 
 
-def read_long_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LONG_SCHEMA).parquet(path).drop("bucket")
+def affected_rows(video_variables: DataFrame, arrived: DataFrame) -> DataFrame:
+    """(video_id, ExtractionDay) snapshots whose long rows change: each arrival and the
+    snapshot that follows it."""
+    keys = arrived.select("video_id", "ExtractionDay").distinct()
+    touched = keys.select("video_id").distinct()
+    snaps = video_variables.join(touched, "video_id", "left_semi").select("video_id", "ExtractionDay").distinct()
+    prev = snaps.withColumn("_prev", F.lag("ExtractionDay").over(Window.partitionBy("video_id").orderBy("ExtractionDay")))
+    marks = keys.withColumn("_arr", F.lit(True))
+    prev_marks = keys.select("video_id", F.col("ExtractionDay").alias("_prev"), F.lit(True).alias("_prev_arr"))
+    flagged = prev.join(marks, ["video_id", "ExtractionDay"], "left").join(prev_marks, ["video_id", "_prev"], "left")
+    return flagged.where(F.col("_arr").isNotNull() | F.col("_prev_arr").isNotNull()).select("video_id", "ExtractionDay")
 
 
 def refresh_video_over_time(spark: SparkSession, path: str, video_variables: DataFrame, video_statics: DataFrame,
-                            arrived: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+                            arrived: DataFrame) -> DataFrame:
     """Bring the stored long table in line with ``video_variables`` after ``arrived`` rows landed.
 
     ``video_variables`` is the snapshot table including the arrivals; ``arrived``
-    needs only a video_id column.  Returns the refreshed table."""
-    touched = arrived.select("video_id").distinct()
-    touched = cut_lineage(touched.withColumn("bucket", _bucket(buckets)))
-    bucket_ids = [r[0] for r in touched.select("bucket").distinct().collect()]
-    if bucket_ids:
-        series = video_variables.join(touched.select("video_id"), "video_id", "left_semi")
-        fresh = video_over_time(series, video_statics).withColumn("bucket", _bucket(buckets))
-        kept = spark.read.schema(LONG_SCHEMA).parquet(path).where(F.col("bucket").isin(bucket_ids)).join(
-            touched.select("video_id"), "video_id", "left_anti")
-        rewritten = cut_lineage(kept.unionByName(fresh.select(*LONG_SCHEMA.fieldNames())))
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+    needs video_id and ExtractionDay.  Returns the refreshed table."""
+    changed = cut_lineage(affected_rows(video_variables, arrived), "refresh")
+    days = [r[0] for r in changed.select("ExtractionDay").distinct().collect()]
+    if days:
+        series = video_variables.join(changed.select("video_id").distinct(), "video_id", "left_semi")
+        fresh = video_over_time(series, video_statics).join(changed, ["video_id", "ExtractionDay"], "left_semi")
+        kept = read_long_table(spark, path).where(F.col("ExtractionDay").isin(days)).join(
+            changed, ["video_id", "ExtractionDay"], "left_anti")
+        rewritten = cut_lineage(kept.unionByName(fresh.select(*COLUMNS)).select(*LONG_SCHEMA.fieldNames()), "refresh")
+        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ExtractionDay")
          .parquet(path))
     return read_long_table(spark, path)
