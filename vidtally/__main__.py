@@ -1,4 +1,4 @@
-"""Run a named job over a folder of tables and write its answer as Parquet.
+"""Run a named job over a folder of tables and write its answer as Parquet (to a new folder).
 
     python -m vidtally JOB TABLE_FOLDER OUTPUT_FOLDER
 
@@ -23,7 +23,7 @@ def main(argv: list[str]) -> int:
         return 2
     job, folder, out = argv
     spark = SparkSession.getActiveSession() or local_session()
-    JOBS[job](spark, folder).write.mode("overwrite").parquet(out)
+    JOBS[job](spark, folder).write.mode("errorifexists").parquet(out)
     return 0
 
 

@@ -27,8 +27,8 @@ COLUMNS = ["ChannelID", "ExtractionDay", "video_id", "Attribute", "AnalysisType"
 
 
 def write_long_table(long_rows: DataFrame, path: str) -> None:
-    """Store a video long table partitioned by day (replacing what is there)."""
-    long_rows.select(*LONG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("ExtractionDay").parquet(path)
+    """Store a new video long table, partitioned by day, at a path that does not exist yet."""
+    long_rows.select(*LONG_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy("ExtractionDay").parquet(path)
 
 
 def read_long_table(spark: SparkSession, path: str) -> DataFrame:

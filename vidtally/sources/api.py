@@ -34,7 +34,8 @@ PAGE_SIZE = 50
 
 
 def _now() -> pd.Timestamp:
-    return pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_convert(None)
+    """The current instant, time-zone aware, so Spark stores it independently of session settings."""
+    return pd.Timestamp.now(tz="UTC")
 
 
 def _pull_id(*cols: str) -> F.Column:
