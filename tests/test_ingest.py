@@ -84,3 +84,22 @@ def test_chain_walk_odd_chains(spark, tmp_path):
     assert got == {"UUloop": (3, 3, False), "UUgap": (1, 1, False), "UUbad": (1, 1, False),
                    "UUretry": (2, 3, True), "UUempty": (1, 0, True)}
     assert_same(g.playlist_chain_walk(pages), str(folder), g.PLAYLIST_CHAIN_WALK_SQL)
+
+
+def test_extraction_rerun_empties_a_day_that_lost_its_rows(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from vidtally.plans import extraction
+    from vidtally.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    out = str(tmp_path / "drop")
+    extraction.daily_extraction(spark, out, t.channel_pulls, t.playlist_pages, t.video_pulls)
+    day = t.video_pulls.agg(F.min("extraction_day")).first()[0]
+    others = spark.read.parquet(out + "/video_variables").where(F.col("ExtractionDay") != day).count()
+    no_videos = t.video_pulls.where(F.col("extraction_day") != day)
+    got = extraction.daily_extraction(spark, out, t.channel_pulls, t.playlist_pages, no_videos, [day])
+    assert {r.table for r in got.collect()} == {"channel_evolution", "channel_details"}
+    vv = spark.read.parquet(out + "/video_variables")
+    assert vv.where(F.col("ExtractionDay") == day).count() == 0
+    assert vv.count() == others
