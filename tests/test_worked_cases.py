@@ -107,3 +107,39 @@ def test_top_videos_ties_by_id_with_hot_channel(spark):
     vs = df(spark, [("HOT", f"v{i:03d}", D(2022, 1, 1), f"t{i}", "", 1) for i in range(300)], schemas.VIDEO_STATICS)
     got = [r.video_id for r in reports.top_videos_by_views(vv, vs, D(2023, 1, 1), 5).orderBy("rank").collect()]
     assert got == ["v001", "v003", "v005", "v007", "v009"]
+
+
+def test_drop_rule_checks(spark):
+    f, t = "Extraction_2023-01-01.xlsx", dt.datetime(2023, 1, 1)
+    rows = [
+        (f, 2, t, "C", "v1", D(2022, 1, 1), "ok", None, 5, D(2023, 1, 1), "12.0", "0", "1"),
+        (f, 3, t, None, "v2", D(2022, 1, 1), "x" * 101, "d", 5, D(2023, 1, 1), "12a", "0", "1"),
+        (f, 4, t, "C", "v3", D(2022, 1, 1), "t", "d", 5, D(2023, 1, 1), "12.5", None, "1"),
+        (f, 5, t, "C", "v3", D(2022, 1, 1), "t", "d", 5, D(2023, 1, 1), "1", "2", "3"),
+    ]
+    dv = df(spark, rows, schemas.DROP_VIDEOS)
+    dc = df(spark, [(f, 2, t, "N" * 51, D(2020, 1, 1), 1, None, 1, "UU", "C", D(2023, 1, 1))], schemas.DROP_CHANNELS)
+    got = {(r.sheet, r.sheet_row, r.rule) for r in drops.drop_constraint_violations(dc, dv).collect()}
+    assert got == {
+        ("channels", 2, "null"), ("channels", 2, "too_long"),
+        ("videos", 3, "null"), ("videos", 3, "too_long"), ("videos", 3, "bad_number"),
+        ("videos", 4, "null"), ("videos", 4, "bad_number"), ("videos", 4, "duplicate_key"),
+        ("videos", 5, "duplicate_key"),
+    }
+
+
+def test_late_and_straddling_files(spark):
+    rows = [
+        ("Extraction_2023-01-02.xlsx", 2, dt.datetime(2023, 1, 2, 8), "C", "v1", D(2022, 1, 1), "t", "d", 1,
+         D(2023, 1, 2), "1", "1", "1"),
+        ("Extraction_2023-01-02.xlsx", 3, dt.datetime(2023, 1, 2, 8), "C", "v2", D(2022, 1, 1), "t", "d", 1,
+         D(2023, 1, 3), "1", "1", "1"),
+        ("Extraction_2023-01-01.xlsx", 2, dt.datetime(2023, 1, 4, 9), "C", "v1", D(2022, 1, 1), "t", "d", 1,
+         D(2023, 1, 1), "1", "1", "1"),
+    ]
+    dv = df(spark, rows, schemas.DROP_VIDEOS)
+    dc = df(spark, [], schemas.DROP_CHANNELS)
+    late = {r.drop_file: (r.lag_days, r.out_of_order) for r in drops.late_drops(dc, dv).collect()}
+    assert late == {"Extraction_2023-01-02.xlsx": (0, False), "Extraction_2023-01-01.xlsx": (3, True)}
+    shifted = [(r.drop_file, r.rows, r.shifted) for r in drops.midnight_straddle_rows(dc, dv).collect()]
+    assert shifted == [("Extraction_2023-01-02.xlsx", 2, 1)]
