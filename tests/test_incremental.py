@@ -27,3 +27,17 @@ def test_late_and_new_snapshots(spark, tmp_path):
     assert spark_rows(got) == spark_rows(video_over_time(vv_all, vs).select(*got.columns))
     assert sorted(os.listdir(untouched_day)) == before
     assert read_long_table(spark, path).count() == got.count()
+
+
+def test_previous_snapshot_beyond_the_lookback(spark, tmp_path):
+    rows = [("v1", D(2022, 1, 1), 5, 0, 0), ("v1", D(2023, 1, 1), 50, 1, 1), ("v2", D(2022, 12, 25), 7, 0, 0),
+            ("v2", D(2023, 1, 1), 8, 0, 0)]
+    vv = spark.createDataFrame(rows, schemas.VIDEO_VARIABLES)
+    vs = spark.createDataFrame([("C", "v1", D(2021, 1, 1), "t", "d", 1), ("C", "v2", D(2021, 1, 1), "t", "d", 1)],
+                               schemas.VIDEO_STATICS)
+    path = str(tmp_path / "long")
+    early = spark.createDataFrame(rows[:1] + rows[2:3], schemas.VIDEO_VARIABLES)
+    write_long_table(video_over_time(early, vs), path)
+    arrived = spark.createDataFrame([rows[1], rows[3]], schemas.VIDEO_VARIABLES)
+    got = refresh_video_over_time(spark, path, vv, vs, arrived, lookback_days=10)
+    assert spark_rows(got) == spark_rows(video_over_time(vv, vs).select(*got.columns))
