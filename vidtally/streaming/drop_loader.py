@@ -17,16 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from vidtally import schemas
 from vidtally.plans.store import LOAD_ORDER, LOAD_RESULT, SnapshotStore, append_missing, plan_drop_load
 from vidtally.streaming.upserts import start_stream
 
-_seen = {}
-for _f in list(schemas.DROP_CHANNELS.fields) + list(schemas.DROP_VIDEOS.fields):
-    _seen.setdefault(_f.name, _f)
-DROP_FILE_ROWS = T.StructType([T.StructField("sheet", T.StringType())] + list(_seen.values()))
+def _union_of_sheets() -> T.StructType:
+    fields = {}
+    for f in list(schemas.DROP_CHANNELS.fields) + list(schemas.DROP_VIDEOS.fields):
+        fields.setdefault(f.name, f)
+    return T.StructType([T.StructField("sheet", T.StringType())] + list(fields.values()))
+
+
+# One arriving file's rows of both sheets: the sheet name plus every column of either sheet.
+DROP_FILE_ROWS = _union_of_sheets()
 
 
 def split_sheets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
