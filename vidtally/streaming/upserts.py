@@ -63,7 +63,8 @@ class KeyedUpsert:
         return self.spark.read.parquet(self.rejects_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(self.parse(batch), "batch")
+        # Parsed once; the raw text is not needed after parsing, so it is not written again.
+        batch = cut_lineage(self.parse(batch).drop("body"), "batch")
         (self.rejects(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejects_path))
         new = cut_lineage(self._bucketed(self.winners(batch)))
