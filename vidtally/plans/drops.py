@@ -386,3 +386,82 @@ SELECT 'videos', drop_file, sheet_row, 'duplicate_key' FROM (
   SELECT drop_file, sheet_row, count(*) OVER (PARTITION BY video_id, ExtractionDay) AS n FROM drop_videos
   WHERE video_id IS NOT NULL AND ExtractionDay IS NOT NULL) WHERE n > 1
 """
+
+
+# ---------------------------------------------------------------- stored tables against their declared keys
+
+# Per stored table: columns that may hold NULL, text length limits, and the primary key.
+STORED_RULES = {
+    "channel_details": ({"ChannelName", "UploadPlaylist"}, {"ChannelName": 50, "UploadPlaylist": 50, "ChannelID": 50},
+                        ["ChannelID"]),
+    "channel_evolution": (set(), {"ChannelID": 50}, ["ChannelID", "ExtractionDay"]),
+    "video_statics": (set(), {"ChannelID": 50, "video_id": 50, "title": 100, "descr": 5000}, ["ChannelID", "video_id"]),
+    "video_variables": (set(), {"video_id": 50}, ["video_id", "ExtractionDay"]),
+}
+KEY_COLUMNS = ["ChannelID", "video_id", "ExtractionDay"]
+
+
+def stored_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Stored rows breaking their table's declared constraints: a NULL where none is allowed,
+    text over its length limit, or a primary key held by more than one row.  One row per
+    (table, key, rule); key columns a table does not have are NULL."""
+    out = None
+    for name, (nullable, limits, key) in STORED_RULES.items():
+        df = tables[name]
+        null = F.lit(False)
+        for c in df.columns:
+            if c not in nullable:
+                null = null | F.col(c).isNull()
+        too_long = F.lit(False)
+        for c, n in limits.items():
+            too_long = too_long | F.coalesce(F.char_length(c) > n, F.lit(False))
+        ids = [F.col(c) if c in df.columns else F.lit(None).cast("date" if c == "ExtractionDay" else "string").alias(c)
+               for c in KEY_COLUMNS]
+        rules = F.array(F.when(null, F.lit("null")), F.when(too_long, F.lit("too_long")))
+        local = df.select(F.lit(name).alias("table"), *ids, F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+        key_present = F.lit(True)
+        for k in key:
+            key_present = key_present & F.col(k).isNotNull()
+        dup = (df.where(key_present)
+               .groupBy(*key).count().where(F.col("count") > 1)
+               .select(F.lit(name).alias("table"), *[F.col(c) if c in key else F.lit(None).cast(
+                   "date" if c == "ExtractionDay" else "string").alias(c) for c in KEY_COLUMNS],
+                       F.lit("duplicate_key").alias("rule")))
+        part = local.unionByName(dup)
+        out = part if out is None else out.unionByName(part)
+    return out.distinct()
+
+
+def stored_constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored_constraint_violations({n: getattr(t, n) for n in STORED_RULES})
+
+
+STORED_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'channel_details' AS "table", ChannelID, CAST(NULL AS VARCHAR) AS video_id, CAST(NULL AS DATE) AS ExtractionDay,
+         'null' AS rule FROM channel_details WHERE ChannelID IS NULL OR CreatedOn IS NULL
+  UNION ALL SELECT 'channel_details', ChannelID, NULL, NULL, 'too_long' FROM channel_details
+    WHERE length(ChannelName) > 50 OR length(UploadPlaylist) > 50 OR length(ChannelID) > 50
+  UNION ALL SELECT 'channel_details', ChannelID, NULL, NULL, 'duplicate_key' FROM channel_details
+    WHERE ChannelID IS NOT NULL GROUP BY ChannelID HAVING count(*) > 1
+  UNION ALL SELECT 'channel_evolution', ChannelID, NULL, ExtractionDay, 'null' FROM channel_evolution
+    WHERE ChannelID IS NULL OR ExtractionDay IS NULL OR views IS NULL OR subscribers IS NULL OR videoNr IS NULL
+  UNION ALL SELECT 'channel_evolution', ChannelID, NULL, ExtractionDay, 'too_long' FROM channel_evolution
+    WHERE length(ChannelID) > 50
+  UNION ALL SELECT 'channel_evolution', ChannelID, NULL, ExtractionDay, 'duplicate_key' FROM channel_evolution
+    WHERE ChannelID IS NOT NULL AND ExtractionDay IS NOT NULL GROUP BY ChannelID, ExtractionDay HAVING count(*) > 1
+  UNION ALL SELECT 'video_statics', ChannelID, video_id, NULL, 'null' FROM video_statics
+    WHERE ChannelID IS NULL OR video_id IS NULL OR CreatedOn IS NULL OR title IS NULL OR descr IS NULL OR duration IS NULL
+  UNION ALL SELECT 'video_statics', ChannelID, video_id, NULL, 'too_long' FROM video_statics
+    WHERE length(ChannelID) > 50 OR length(video_id) > 50 OR length(title) > 100 OR length(descr) > 5000
+  UNION ALL SELECT 'video_statics', ChannelID, video_id, NULL, 'duplicate_key' FROM video_statics
+    WHERE ChannelID IS NOT NULL AND video_id IS NOT NULL GROUP BY ChannelID, video_id HAVING count(*) > 1
+  UNION ALL SELECT 'video_variables', NULL, video_id, ExtractionDay, 'null' FROM video_variables
+    WHERE video_id IS NULL OR ExtractionDay IS NULL OR viewCount IS NULL OR likeCount IS NULL OR commentCount IS NULL
+  UNION ALL SELECT 'video_variables', NULL, video_id, ExtractionDay, 'too_long' FROM video_variables
+    WHERE length(video_id) > 50
+  UNION ALL SELECT 'video_variables', NULL, video_id, ExtractionDay, 'duplicate_key' FROM video_variables
+    WHERE video_id IS NOT NULL AND ExtractionDay IS NOT NULL GROUP BY video_id, ExtractionDay HAVING count(*) > 1
+)
+"""
