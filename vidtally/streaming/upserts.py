@@ -44,9 +44,9 @@ class KeyedUpsert:
         self.buckets = buckets
         self.winners = winners
         self.rejects = rejects
-        self.columns = winners(spark.createDataFrame([], source_schema)).columns
-        self.columns = [c for c in self.columns if c not in VERSION]
-        self.schema = self._bucketed(winners(spark.createDataFrame([], source_schema))).schema
+        shape = winners(spark.createDataFrame([], source_schema))
+        self.columns = [c for c in shape.columns if c not in VERSION]
+        self.schema = self._bucketed(shape).schema
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int"))
