@@ -16,11 +16,13 @@ stage never calls the API again for the same day.
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,11 @@ FetchFactory = Callable[[], Fetch]
 PAGE_SIZE = 50
 
 
+# Functions of this module run inside Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _now() -> pd.Timestamp:
     """The current instant, time-zone aware, so Spark stores it independently of session settings."""
     return pd.Timestamp.now(tz="UTC")
