@@ -117,13 +117,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Digests of the ids and of the decoded text of every row of ``docs``, to compare two encoders or
-    to prove that nothing was lost: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    to prove that nothing was lost: doc_id, token_ids, n_tokens, ids_sha256, decoded_sha256."""
     return decode(encode(docs, tokenizer_file), tokenizer_file).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode the whole ``documents`` table with the byte-level vocabulary in ``TOKENIZER_DIR``."""
     return round_trip(read_folder_table(spark, folder, "documents"),
-                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("token_ids")
