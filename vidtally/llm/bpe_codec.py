@@ -8,8 +8,7 @@ from __future__ import annotations
 import os
 import struct
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidtally.llm import byte_bpe
-from vidtally.llm.common import local_file, most_frequent, publish_file, read_folder_table, settled
+from vidtally.llm.common import local_file, most_frequent, publish_file, read_folder_table, settled, small_batches
 from vidtally.llm.lexicon import Lexicon, compile_lexicon
 
 
+ENCODED = "doc_id long, token_ids binary"
+DECODED = f"{ENCODED}, decoded string"
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 LONGEST_WORD = 64  # characters of a word in the lexicon
 
 
@@ -71,54 +73,65 @@ class TokenIds(byte_bpe.WordTable):
         return super().word(word) if ids is None else ids
 
 
-@lru_cache(maxsize=1)
-def _table(spec: str, lexicon: str) -> TokenIds:
-    return TokenIds(byte_bpe.load(spec), Lexicon(local_file(lexicon)))
+def _spec(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return f.read()
 
 
-def encode(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65536) -> DataFrame:
-    """Token ids of every row of ``docs`` (doc_id, text): doc_id and ``token_ids``, the ids in order as
-    little-endian unsigned 32-bit numbers.
-
-    Ids equal the library's for the whole text without added special tokens.  Null and empty texts
-    give no ids; repeated rows are each encoded; other columns are ignored."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = f.read()
+def _encoder(docs: DataFrame, spec: str, lexicon_size: int) -> Batches:
+    """Compile the lexicon for ``docs``; returns what turns batches of doc_id and text into doc_id and token_ids."""
     spark, plain = docs.sparkSession, TokenIds(byte_bpe.load(spec))
     words = [r[0] for r in frequent_words(docs, lexicon_size).select("word").collect()]
     name = publish_file(spark, "lexicon", compile_lexicon({w.encode(): plain.word(w) for w in words}))
     shared = spark.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _table(shared.value, name)
-        for batch in batches:
+        ids = TokenIds(byte_bpe.load(shared.value), Lexicon(local_file(name)))
+        for batch in small_batches(batches):
             texts = (t.as_py() or "" for t in batch.column("text"))
             found = pa.array([_ids(ids.tokenizer.whole(t)) if (i := ids.of_text(t)) is None else i for t in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "token_ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids binary")
+    return run
 
 
-def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` (doc_id, token_ids) with the text that the ids stand for as ``decoded``; no ids give an empty text."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shared = encoded.sparkSession.sparkContext.broadcast(f.read())
+def _decoder(spark: SparkSession, spec: str) -> Batches:
+    """What adds the decoded text to batches of doc_id and token_ids."""
+    shared = spark.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = byte_bpe.load(shared.value).token_bytes.__getitem__
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (b"".join(map(of, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in batch.column("token_ids"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("token_ids"), pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
                 ["doc_id", "token_ids", "decoded"])
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids binary, decoded string")
+    return run
+
+
+def encode(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65536) -> DataFrame:
+    """Token ids of every row of ``docs`` (doc_id, text): doc_id and ``token_ids``, the ids in order as
+    little-endian unsigned 32-bit numbers.
+
+    Ids equal the library's for the whole text without added special tokens.  Null and empty texts
+    give no ids; repeated rows are each encoded; other columns are ignored."""
+    return docs.select("doc_id", "text").mapInArrow(_encoder(docs, _spec(tokenizer_file), lexicon_size), ENCODED)
+
+
+def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` (doc_id, token_ids) with the text that the ids stand for as ``decoded``; no ids give an empty text."""
+    return encoded.select("doc_id", "token_ids").mapInArrow(_decoder(encoded.sparkSession, _spec(tokenizer_file)), DECODED)
+
 
+def round_trip(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65536) -> DataFrame:
+    """Encode ``docs`` and decode the ids again, in one pass over the texts.
 
-def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Digests of the ids and of the decoded text of every row of ``docs``, to compare two encoders or
-    to prove that nothing was lost: doc_id, token_ids, n_tokens, ids_sha256, decoded_sha256."""
-    return decode(encode(docs, tokenizer_file), tokenizer_file).select(
+    Returns doc_id, token_ids, n_tokens and digests of the ids and of the decoded text (ids_sha256,
+    decoded_sha256), to compare two encoders or to prove that nothing was lost."""
+    spec = _spec(tokenizer_file)
+    encoder, decoder = _encoder(docs, spec, lexicon_size), _decoder(docs.sparkSession, spec)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoder(encoder(batches)), DECODED).select(
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

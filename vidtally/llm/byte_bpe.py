@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-REMEMBERED = 250_000  # words, and as many pieces, that a task keeps
+REMEMBERED = 100_000  # words, and as many pieces, that a task keeps
 
 
 def byte_letters() -> list[str]:

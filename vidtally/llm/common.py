@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +60,13 @@ def local_file(name: str) -> str:
     return SparkFiles.get(name)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with few rows each, so that what a task makes of them stays small too."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The most frequent rows of ``counts`` (any columns and ``n``), ``limit`` at most.
 

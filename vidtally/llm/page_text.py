@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vidtally.llm import page_examples
-from vidtally.llm.common import read_folder_table
+from vidtally.llm.common import read_folder_table, small_batches
 
 SILENT = "script|style|noscript|template|svg|math|iframe|object|title|textarea|canvas|audio|video"
 MARKUP = re.compile(
@@ -196,7 +196,7 @@ def extract_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     shared = pages.sparkSession.sparkContext.broadcast(model or train_page_model())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [main_text(h.as_py() or "", shared.value) for h in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

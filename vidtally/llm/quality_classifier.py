@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidtally.llm.common import id_fold, read_folder_table, settled
+from vidtally.llm.common import id_fold, read_folder_table, settled, small_batches
 
 SENTENCE_ENDS = (".", "!", "?", "。", "…")
 LETTER, DIGIT, SPACE, OTHER = range(4)
@@ -94,7 +94,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000,
     drawn = F.broadcast(usable.where(draw < share).select("doc_id", "quality", (F.pmod(F.hash("doc_id"), F.lit(4)) == 0).alias("aside")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array([text_statistics(t.as_py() or "") for t in batch.column("text")], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("aside"), found], ["quality", "aside", "x"])
 
@@ -145,7 +145,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] | No
     kept = list(docs.columns if keep is None else keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             statistics = [text_statistics(t.as_py() or "") for t in batch.column("text")]
             found = shared.value.score(np.array(statistics).reshape(len(statistics), -1)) if statistics else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.float64())], [*kept, "quality_score"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 
@@ -22,16 +21,17 @@ def scatter(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b % 2**64, np.uint64)]) for b in (BASE, pow(BASE, -1, 2**64)))
-
-
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for each word of ``data`` (bytes), from differences of running polynomial sums."""
-    up, down = _powers(1 << int(len(data)).bit_length())
-    sums = np.r_[np.uint64(0), np.cumsum(scatter(np.arange(256, dtype=np.uint64) + np.uint64(1))[data] * up[:len(data)])]
-    return scatter((sums[ends] - sums[starts]) * down[starts])
+    """A number for each word of ``data`` (bytes), built up one character of all words at a time."""
+    length = ends - starts
+    order = np.argsort(-length, kind="stable")
+    at, left = starts[order], len(starts) - np.cumsum(np.bincount(length))
+    sums = np.zeros(len(starts), np.uint64)
+    for k, n in enumerate(left[:-1]):
+        sums[:n] = sums[:n] * np.uint64(BASE) + data[at[:n] + k] + np.uint64(1)
+    hashes = np.empty_like(sums)
+    hashes[order] = scatter(sums)
+    return hashes
 
 
 def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:

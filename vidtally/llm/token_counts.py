@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidtally.llm import byte_bpe
-from vidtally.llm.common import read_folder_table
+from vidtally.llm.common import read_folder_table, small_batches
 
 
 def whole_tokens(tokenizer: byte_bpe.ByteBpe) -> frozenset[str]:
@@ -44,11 +43,6 @@ class TokenCounts(byte_bpe.WordTable):
         return 1 if piece in self.ones else len(self.tokenizer.merge(piece))
 
 
-@lru_cache(maxsize=1)
-def _table(spec: str, ones: frozenset[str]) -> TokenCounts:
-    return TokenCounts(byte_bpe.load(spec), ones)
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
     """Tokens of every row of ``docs`` (doc_id, text): doc_id, n_bytes, n_tokens, over_limit.
 
@@ -60,8 +54,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     shared = docs.sparkSession.sparkContext.broadcast((spec, whole_tokens(byte_bpe.load(spec))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _table(*shared.value)
-        for batch in batches:
+        text_spec, ones = shared.value
+        counts = TokenCounts(byte_bpe.load(text_spec), ones)
+        for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column("text"))
             n = [len(counts.tokenizer.whole(t)) if (n := counts.of_text(t)) is None else n for t in texts]
             yield pa.RecordBatch.from_arrays(
