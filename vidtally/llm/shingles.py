@@ -34,16 +34,22 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
-def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of at most ``SLICE`` texts: (text number, shingle), sorted, each once per text.
+def split_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes, and where each word starts and ends in them and the number of its text.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text of fewer than
-    five words has its whole word sequence as the only shingle; one without words has none."""
+    Words are runs of characters other than ASCII white space, with A-Z in lower case."""
     parts = [(t or "").encode().lower() for t in texts]
     data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     space = np.r_[True, SPACES[data]]
     starts, ends = np.nonzero(space[:-1] & ~space[1:])[0], np.nonzero(~space[:-1] & space[1:])[0]
-    text = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
+    return data, starts, ends, np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
+
+
+def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of at most ``SLICE`` texts: (text number, shingle), sorted, each once per text.
+
+    A text of fewer than five words has its whole word sequence as the only shingle; one without words has none."""
+    data, starts, ends, text = split_words(texts)
     words = word_hashes(data, starts, ends)
     last = len(words) - WIDTH + 1
     shingle, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -53,7 +59,7 @@ def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
             mixed = mixed * np.uint64(BASE) + words[k:last + k]
         inside = text[:last] == text[WIDTH - 1:]
         shingle, owner = mixed[inside], text[:last][inside]
-    count = np.bincount(text, minlength=len(parts))
+    count = np.bincount(text, minlength=len(texts))
     for t in np.nonzero((count > 0) & (count < WIDTH))[0]:
         at = np.searchsorted(text, t)
         whole = int(count[t])
