@@ -67,6 +67,16 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterato
             yield batch.slice(low, rows)
 
 
+def with_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (doc_id and others) with the texts of their documents.
+
+    A bit table of fixed size (131,072 rows at most), which every task gets, keeps nearly all other texts from being shuffled."""
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 17)), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64)).cast("int")
+    marks = members.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    likely = docs.select("doc_id", "text", word.alias("word")).join(F.broadcast(marks), "word")
+    return likely.where(F.getbit("bits", bit) == 1).select("doc_id", "text").join(members, "doc_id")
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The most frequent rows of ``counts`` (any columns and ``n``), ``limit`` at most.
 

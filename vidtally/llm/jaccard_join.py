@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidtally.llm.common import read_folder_table, settled
+from vidtally.llm.common import read_folder_table, settled, with_members
 from vidtally.llm.components import connected_components
 from vidtally.llm.shingles import HASH_BITS, SLICE, scatter, shingle_sets
 
@@ -184,16 +184,6 @@ def _light_links(found: DataFrame, boundary: int) -> DataFrame:
     return rows.join(hubs, ["key", "subset"]).where("set_id != b").select(F.col("set_id").alias("a"), "b")
 
 
-def _with_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Texts of the documents in ``members`` (doc_id).
-
-    A bit table of fixed size (131,072 rows at most), which every task gets, keeps nearly all other texts from being shuffled."""
-    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 17)), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64)).cast("int")
-    marks = members.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    likely = docs.select("doc_id", "text", word.alias("word")).join(F.broadcast(marks), "word")
-    return likely.where(F.getbit("bits", bit) == 1).select("doc_id", "text").join(members, "doc_id")
-
-
 def _heavy_links(docs: DataFrame, found: DataFrame, boundary: int) -> DataFrame:
     """Links between sets of which one is heavy at least."""
     lists = settled(found.where((F.col("kind") == "list") & (F.col("size") >= int(_least_overlap(boundary + 1))))
@@ -207,7 +197,7 @@ def _heavy_links(docs: DataFrame, found: DataFrame, boundary: int) -> DataFrame:
     members = sources.join(tiles, "component").select("doc_id", "set_id", "component", "tiles",
                                                       F.pmod(F.hash("set_id"), F.col("tiles")).alias("tile"))
     # Large groups are compared tile by tile: a set goes to every pair of tiles that holds its own.
-    texts = _with_members(docs, members).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    texts = with_members(docs, members).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     return (texts.select("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "set_id", "text")
             .groupBy("component", "low", "high").applyInArrow(_compare, "a long, b long"))
 
