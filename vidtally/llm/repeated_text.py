@@ -38,7 +38,7 @@ def _pack(share: int, name: int, state: int, entries: dict[str, np.ndarray]) ->
 
 
 def _unpack(rows: list[dict], columns: tuple[str, ...]) -> dict[str, np.ndarray]:
-    parts = {c: np.concatenate([np.frombuffer(r[c], KINDS[c]) for r in rows] or [np.zeros(0, KINDS[c])])
+    parts = {c: np.concatenate([np.frombuffer(r[c] or b"", KINDS[c]) for r in rows] or [np.zeros(0, KINDS[c])])
              for c in ("docs", "rows", *columns)}
     return {"docs": np.repeat(parts["docs"], parts.pop("rows"))} | {c: parts[c] for c in columns}
 
@@ -58,16 +58,19 @@ def _later(entries: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _deal(entries: dict[str, np.ndarray], shares: int) -> pa.RecordBatch:
-    """Send a slice's entries to their shares of the dictionary, and those settled within the slice on their own."""
+    """Send a slice's entries to their shares of the dictionary, and those settled within the slice on their own.
+
+    Entries without triggers are single strings, which are dealt by their own hash."""
     entries = _pick(entries, np.lexsort((entries["first"], entries["docs"])))
     later = _later(entries)
     name = int.from_bytes(blake2b(entries["docs"].tobytes() + entries["items"].tobytes(), digest_size=7).digest())
     rows = [_pack(-1 - name % shares, name, REPEATED, _pick(entries, later))]
     entries = _pick(entries, ~later)
-    share = (entries["triggers"] % np.uint64(shares)).astype(np.int64)
+    share = (entries.get("triggers", entries["items"]) % np.uint64(shares)).astype(np.int64)
     order = np.argsort(share, kind="stable")
     cuts = np.searchsorted(share[order], np.arange(shares + 1))
-    entries["triggers"] = entries["triggers"] >> np.uint64(32)
+    if "triggers" in entries:
+        entries["triggers"] = entries["triggers"] >> np.uint64(32)
     rows += [_pack(s, name, 0, _pick(entries, order[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.RecordBatch.from_pylist(rows, PACKED)
 
@@ -79,12 +82,12 @@ def _settle_share(table: pa.Table) -> pa.Table:
         return table
     entries = _unpack(rows, ("triggers", "items", "first", "count"))
     later = _later(entries)
-    firsts = np.nonzero(~later)[0]
-    pairs = np.unique(np.column_stack([entries["triggers"][firsts].astype(np.uint64), entries["items"][firsts]]), axis=0)
-    trigger, phrases = np.unique(pairs[:, 0], return_counts=True)
-    many = phrases[np.searchsorted(trigger, entries["triggers"][firsts])] > 1
     state = np.where(later, REPEATED, 0)
-    state[firsts[many]] = SHARED
+    if len(entries["triggers"]):
+        firsts = np.nonzero(~later)[0]
+        pairs = np.unique(np.column_stack([entries["triggers"][firsts].astype(np.uint64), entries["items"][firsts]]), axis=0)
+        trigger, phrases = np.unique(pairs[:, 0], return_counts=True)
+        state[firsts[phrases[np.searchsorted(trigger, entries["triggers"][firsts])] > 1]] = SHARED
     cuts = np.cumsum([0, *(np.frombuffer(r["rows"], np.int32).sum() for r in rows)])
     found = []
     for r, a, b in zip(rows, cuts, cuts[1:]):
@@ -158,7 +161,7 @@ def repeated_spans(docs: DataFrame, shares: int | None = None) -> DataFrame:
             at = np.concatenate([np.arange(a, b) for p in places for a, b in p])
             item = extent_hashes(grams, starts[text] + at, starts[text] + at)
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            yield _deal({"docs": ids[text], "triggers": item, "items": item, "first": at, "count": np.ones(len(at), np.uint8)}, shares)
+            yield _deal({"docs": ids[text], "items": item, "first": at, "count": np.ones(len(at), np.uint8)}, shares)
 
     found = _settled_spans(docs.mapInArrow(phrases, PACKED_DDL))
     still_open = (found.where(F.col("state") == SHARED).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
