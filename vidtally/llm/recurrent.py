@@ -32,6 +32,7 @@ class Recurrent:
     def load(self, flat: np.ndarray) -> Recurrent:
         cuts = np.cumsum([w.size for w in self.weights])[:-1]
         self.weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, cuts), self.weights)]
+        np.clip(self.weights[2], -4, 4, out=self.weights[2])  # so that no sum of exponentials overflows
         return self
 
     def _advance(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -59,7 +60,9 @@ class Recurrent:
         for k, n in enumerate(left[:-1]):  # texts that are longer than k words come first
             word = words[start[:n] + k]
             state = state[:n]
-            total[:n] += self._chances(state)[np.arange(n), word]
+            logits = state @ self.weights[2] + self.weights[3]
+            own = logits[np.arange(n), word]
+            total[:n] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
             state = self._advance(state, word)[0]
         result = np.empty_like(total)
         result[order] = total
@@ -70,11 +73,11 @@ class Recurrent:
         texts = sorted((t for t in texts if len(t)), key=len)
         mean, square, steps = [[np.zeros_like(w) for w in self.weights] for _ in range(2)] + [0]
         groups = [texts[k:k + lanes] for k in range(0, len(texts), lanes)]
-        np.random.default_rng(1).shuffle(groups) if len({len(g) for g in groups}) == 1 else None
         for group in groups:
             state = np.zeros((len(group), self.hidden), np.float32)
             for low in range(0, len(group[-1]), WINDOW):
-                part = [t[low:low + WINDOW] for t in group]
+                part = [t[low:low + WINDOW] for t in group if len(t) > low]  # the longest texts come last
+                state = state[-len(part):]
                 words = np.array([np.pad(p, (0, WINDOW - len(p)), constant_values=-1) for p in part], np.int64).T
                 state, slopes = self._window(state, words)
                 steps += 1
