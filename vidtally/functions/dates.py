@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 durations in days, hours, minutes and seconds: PnDTnHnMnS, every part optional.
-ISO_DURATION = "^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
+ISO_DURATION = "^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?\\z"
 
 
 def utc_date(ts: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INT = "^[0-9]+$"
-DROP_COUNTER = "^[0-9]+(\\.0)?$"
+DECIMAL_INT = "^[0-9]+\\z"  # unlike $, \\z does not match before a final line feed
+DROP_COUNTER = "^[0-9]+(\\.0)?\\z"
 
 
 def decimal_int(c: Column) -> Column:

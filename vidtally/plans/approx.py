@@ -17,10 +17,10 @@ from vidtally.functions import text as tx
 from vidtally.plans.snapshots import video_deltas
 from vidtally.sources.tables import Tables
 
-# Sketch sizes (log2 of the register count).  Titles are allowed 5% error: lgK 14
-# gives about 0.8% standard error (16 KB per group).  Daily videos are allowed 2%:
+# Sketch sizes (log2 of the register count).  Titles are allowed 5% error and
+# estimated with a standard error of 1%.  Daily videos are allowed 2%:
 # lgK 16 gives about 0.4% (64 KB per day; there is one group per day).
-TITLE_LG_K = 14
+TITLE_ERROR = 0.01
 VIDEO_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
@@ -29,10 +29,12 @@ def approx_distinct(col: str, lg_k: int) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def approx_distinct_titles(drop_videos: DataFrame, lg_k: int = TITLE_LG_K) -> DataFrame:
-    """Estimated distinct non-NULL titles per channel and drop day (0 when there is none)."""
+def approx_distinct_titles(drop_videos: DataFrame, error: float = TITLE_ERROR) -> DataFrame:
+    """Estimated distinct non-NULL titles per channel and drop day (0 when there is none).
+
+    The registers of this estimate merge the same way in any order, so it does not depend on the rows' layout."""
     return drop_videos.groupBy("ChannelID", "ExtractionDay").agg(
-        F.coalesce(approx_distinct("title", lg_k), F.lit(0.0)).alias("titles"))
+        F.approx_count_distinct("title", error).cast("double").alias("titles"))
 
 
 def approx_distinct_titles_job(spark: SparkSession, folder: str) -> DataFrame:

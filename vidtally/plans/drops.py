@@ -251,7 +251,8 @@ FROM f GROUP BY 1, 2
 
 
 def _row_hashes(df: DataFrame, sheet: str, cols: list[str]) -> DataFrame:
-    tagged = [F.lit(sheet)] + [F.col(c) for c in cols]
+    # The hash functions pass over NULLs, so each column brings a flag of its own.
+    tagged = [F.lit(sheet)] + [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
     return df.select(
         "drop_file", "file_modified",
         F.xxhash64(*tagged).cast("decimal(38,0)").alias("_h1"),

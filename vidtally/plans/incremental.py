@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidtally.plans.snapshots import video_over_time
-from vidtally.session import cut_lineage
+from vidtally.session import by_day, cut_lineage
 
 LONG_SCHEMA = T.StructType([
     T.StructField("ChannelID", T.StringType()), T.StructField("video_id", T.StringType()),
@@ -34,7 +34,7 @@ LOOKBACK_DAYS = 31
 
 def write_long_table(long_rows: DataFrame, path: str) -> None:
     """Store a new video long table, partitioned by day, at a path that does not exist yet."""
-    long_rows.select(*LONG_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy("ExtractionDay").parquet(path)
+    by_day(long_rows.select(*LONG_SCHEMA.fieldNames())).write.mode("errorifexists").partitionBy("ExtractionDay").parquet(path)
 
 
 def read_long_table(spark: SparkSession, path: str) -> DataFrame:
@@ -94,6 +94,6 @@ def refresh_video_over_time(spark: SparkSession, path: str, video_variables: Dat
     kept = read_long_table(spark, path).where(F.col("ExtractionDay").isin(days)).join(
         changed, ["video_id", "ExtractionDay"], "left_anti")
     rewritten = cut_lineage(kept.unionByName(fresh.select(*COLUMNS)).select(*LONG_SCHEMA.fieldNames()), "refresh")
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ExtractionDay")
+    (by_day(rewritten).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ExtractionDay")
      .parquet(path))
     return read_long_table(spark, path)

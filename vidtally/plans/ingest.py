@@ -79,11 +79,15 @@ SELECT batch, string_agg(id, ',' ORDER BY id) AS ids, CAST(count(*) AS INTEGER)
 # ---------------------------------------------------------------- channel responses
 
 def _parse(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the parsed body as ``j``; rows that already carry ``j`` are passed through, so a
+    """Add the parsed body as ``j``, and ``json_ok`` where it is JSON at all; rows that already carry ``j`` are passed through, so a
     caller can parse (and materialise) once and derive several results from it."""
     if "j" in df.columns:
         return df
-    return df.withColumn("j", F.from_json("body", schema, schemas.JSON_OPTIONS))
+    # The schema does not tell broken JSON from JSON of another shape; as a member of an object the body shows it.
+    member = F.from_json(F.concat(F.lit('{"w":'), F.col("body"), F.lit("}")), "w string, _corrupt_record string",
+                         schemas.JSON_OPTIONS)
+    return df.withColumn("j", F.from_json("body", schema, schemas.JSON_OPTIONS)).withColumn(
+        "json_ok", F.coalesce(member.isNotNull() & member["_corrupt_record"].isNull(), F.lit(False)))
 
 
 def parse_channel_pulls(channel_pulls: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def parse_video_pulls(video_pulls: DataFrame) -> DataFrame:
 
 
 def _parsed_ok() -> F.Column:
-    return F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
+    return F.col("json_ok")
 
 
 CHANNEL_REQUIRED = ["id", "snippet.title", "snippet.publishedAt", "statistics.viewCount",

@@ -12,6 +12,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Has Spark delete intermediate results that nothing refers to any more.
+CLEAN_UP = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vidtally") -> SparkSession:
@@ -24,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vidta
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(CLEAN_UP, "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -43,6 +48,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    CLEAN_UP: "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -75,12 +81,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+    """``df`` written once to the shared checkpoint folder and read from there.
 
     Later stages, retries and repeated actions then see exactly the same rows
     (needed where values depend on physical partitioning, or where a table is
-    read and then written), the plan above is computed once, and readers get
-    column pruning and statistics from the written files."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    read and then written), and the plan above is computed once.  Spark deletes the
+    files when nothing refers to the result any more (``CLEAN_UP``).  ``name``
+    describes the jobs that write them."""
+    checkpoint_dir(df.sparkSession)
+    df.sparkSession.sparkContext.setJobDescription(name)
+    try:
+        return df.checkpoint()
+    finally:
+        df.sparkSession.sparkContext.setJobDescription(None)
+
+
+def by_day(df: DataFrame) -> DataFrame:
+    """``df`` dealt by ExtractionDay for a write partitioned by it: small days end up in one file, large ones in several."""
+    return df.hint("rebalance", F.col("ExtractionDay"))

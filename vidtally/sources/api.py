@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 import datetime as dt
 import json
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from vidtally import schemas
 from vidtally.plans import ingest
+from vidtally.session import cut_lineage
 
 Fetch = Callable[[dict], tuple[int, str]]
 FetchFactory = Callable[[], Fetch]
@@ -49,6 +51,25 @@ def _pull_id(*cols: str) -> F.Column:
     return F.xxhash64(*cols)
 
 
+def _answer(fetch: Fetch, request: dict, attempts: int = 3) -> tuple[int, str]:
+    """The API's answer to ``request``, asked again after a failure; the last failure is returned as it came."""
+    for wait in range(attempts):
+        status, body = fetch(request)
+        if status == 200:
+            break
+        if wait + 1 < attempts:
+            time.sleep(0.2 * 2 ** wait)
+    return int(status), body
+
+
+def _object(body: str) -> dict:
+    try:
+        found = json.loads(body)
+    except (TypeError, ValueError):
+        return {}
+    return found if isinstance(found, dict) else {}
+
+
 def fetch_channels(batches: DataFrame, factory: FetchFactory, day: dt.date) -> DataFrame:
     """One response per id batch: (pull_id, extraction_day, pulled_at, request_ids, http_status, body)."""
     out = T.StructType([T.StructField("request_ids", T.StringType()), T.StructField("pulled_at", T.TimestampType()),
@@ -59,8 +80,8 @@ def fetch_channels(batches: DataFrame, factory: FetchFactory, day: dt.date) -> D
         for pdf in it:
             rows = []
             for ids in pdf["ids"]:
-                status, body = fetch({"resource": "channels", "id": ids, "part": "snippet,statistics,contentDetails"})
-                rows.append((ids, _now(), int(status), body))
+                status, body = _answer(fetch, {"resource": "channels", "id": ids, "part": "snippet,statistics,contentDetails"})
+                rows.append((ids, _now(), status, body))
             yield pd.DataFrame(rows, columns=out.fieldNames())
 
     got = batches.select("ids").repartition(max(1, batches.sparkSession.sparkContext.defaultParallelism)).mapInPandas(
@@ -72,42 +93,39 @@ def fetch_channels(batches: DataFrame, factory: FetchFactory, day: dt.date) -> D
 def fetch_playlist_pages(playlists: DataFrame, factory: FetchFactory, day: dt.date) -> DataFrame:
     """Every page of each uploads playlist, following ``nextPageToken`` until it is absent or repeats."""
     out = T.StructType([T.StructField("playlist_id", T.StringType()), T.StructField("page_token", T.StringType()),
-                        T.StructField("pulled_at", T.TimestampType()), T.StructField("body", T.StringType())])
+                        T.StructField("pulled_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
+                        T.StructField("body", T.StringType())])
 
     def walk(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = factory()
         for pdf in it:
             for pid in pdf["playlist_id"]:
-                rows, token, seen = [], None, set()
+                token, seen = None, set()
                 while True:
                     req = {"resource": "playlistItems", "playlistId": pid, "maxResults": PAGE_SIZE,
                            "part": "snippet"}
                     if token is not None:
                         req["pageToken"] = token
-                    status, body = fetch(req)
-                    rows.append((pid, token, _now(), body if status == 200 else None))
-                    if status != 200:
-                        break
-                    try:
-                        token = json.loads(body).get("nextPageToken")
-                    except ValueError:
-                        break
+                    status, body = _answer(fetch, req)
+                    yield pd.DataFrame([(pid, token, _now(), status, body)], columns=out.fieldNames())
+                    token = _object(body).get("nextPageToken") if status == 200 else None
                     if not token or token in seen:
                         break
                     seen.add(token)
-                yield pd.DataFrame(rows, columns=out.fieldNames())
 
     got = playlists.select("playlist_id").distinct().repartition(
         max(1, playlists.sparkSession.sparkContext.defaultParallelism), "playlist_id").mapInPandas(walk, out)
-    return got.where(F.col("body").isNotNull()).select(
+    return got.select(
         _pull_id("playlist_id", "page_token", "pulled_at").alias("page_id"), "playlist_id",
-        F.lit(day).alias("extraction_day"), "page_token", "pulled_at", "body")
+        F.lit(day).alias("extraction_day"), "page_token", "pulled_at", "http_status", "body")
 
 
 def fetch_videos(video_ids: DataFrame, factory: FetchFactory, day: dt.date, batch: int = PAGE_SIZE) -> DataFrame:
-    """One stored response per requested video id, fetched in batches of ``batch`` ids."""
+    """One response per requested video id, fetched in batches of ``batch`` ids.
+
+    A batch that cannot be had, or read, gives each of its ids the status and body that came."""
     out = T.StructType([T.StructField("video_id", T.StringType()), T.StructField("pulled_at", T.TimestampType()),
-                        T.StructField("body", T.StringType())])
+                        T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType())])
 
     def call(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = factory()
@@ -115,24 +133,30 @@ def fetch_videos(video_ids: DataFrame, factory: FetchFactory, day: dt.date, batc
             ids = list(pdf["video_id"])
             for i in range(0, len(ids), batch):
                 chunk = ids[i:i + batch]
-                status, body = fetch({"resource": "videos", "id": ",".join(chunk),
-                                      "part": "snippet,contentDetails,statistics"})
-                at = _now()
-                items = {}
-                if status == 200:
-                    try:
-                        for item in json.loads(body).get("items", []) or []:
-                            items[item.get("id")] = item
-                    except ValueError:
-                        pass
-                rows = [(v, at, json.dumps({"kind": "videoListResponse", "items": [items[v]] if v in items else []}))
-                        for v in chunk]
+                status, body = _answer(fetch, {"resource": "videos", "id": ",".join(chunk),
+                                               "part": "snippet,contentDetails,statistics"})
+                at, found = _now(), _object(body).get("items")
+                if status == 200 and isinstance(found, list):
+                    items = {item.get("id"): item for item in found}
+                    rows = [(v, at, status, json.dumps({"kind": "videoListResponse", "items": [items[v]] if v in items else []}))
+                            for v in chunk]
+                else:
+                    rows = [(v, at, status, body) for v in chunk]
                 yield pd.DataFrame(rows, columns=out.fieldNames())
 
     n = max(1, video_ids.sparkSession.sparkContext.defaultParallelism)
     got = video_ids.select("video_id").distinct().repartition(n, "video_id").mapInPandas(call, out)
     return got.select(_pull_id("video_id", "pulled_at").alias("pull_id"), "video_id",
-                      F.lit(day).alias("extraction_day"), "pulled_at", "body")
+                      F.lit(day).alias("extraction_day"), "pulled_at", "http_status", "body")
+
+
+def _store(got: DataFrame, root: str, table: str, request: list[str]) -> None:
+    """Write what was answered to ``table``, and failed requests with their status and body to ``failed_requests``."""
+    got = cut_lineage(got, "fetch")
+    _write_day(got.where(F.col("http_status") == 200).drop("http_status"), f"{root}/{table}")
+    failed = got.where(F.col("http_status") != 200).select(
+        F.concat_ws(" ", *request).alias("request"), "pulled_at", "http_status", "body", "extraction_day")
+    _write_day(failed, f"{root}/failed_requests/{table}")
 
 
 def _write_day(df: DataFrame, path: str) -> None:
@@ -153,10 +177,10 @@ def fetch_api_responses(spark: SparkSession, watch_list: DataFrame, factory: Fet
     cp = spark.read.schema(schemas.CHANNEL_PULLS).parquet(f"{root}/channel_pulls").where(day_filter)
     playlists = ingest.flatten_channel_pulls(cp).select(F.col("UploadPlaylist").alias("playlist_id")).where(
         F.col("playlist_id").isNotNull())
-    _write_day(fetch_playlist_pages(playlists, factory, day), f"{root}/playlist_pages")
+    _store(fetch_playlist_pages(playlists, factory, day), root, "playlist_pages", ["playlist_id", "page_token"])
     pp = spark.read.schema(schemas.PLAYLIST_PAGES).parquet(f"{root}/playlist_pages").where(day_filter)
     ids = ingest.playlist_video_ids(pp).select("video_id").distinct()
-    _write_day(fetch_videos(ids, factory, day), f"{root}/video_pulls")
+    _store(fetch_videos(ids, factory, day), root, "video_pulls", ["video_id"])
     counts = []
     for name, schema in (("channel_pulls", schemas.CHANNEL_PULLS), ("playlist_pages", schemas.PLAYLIST_PAGES),
                          ("video_pulls", schemas.VIDEO_PULLS)):

@@ -65,7 +65,9 @@ class DropFileLoader:
             loaded = self._read_log("loaded_files")
             rows = batch
             if loaded is not None:
-                rows = rows.join(loaded.select("drop_file"), "drop_file", "left_anti")
+                # A batch stopped after logging its files is planned anew: its own entry does not count.
+                earlier = loaded.where(F.col("batch_id") != batch_id).select("drop_file")
+                rows = rows.join(earlier, "drop_file", "left_anti")
             arrival = rows.groupBy("drop_file").agg(F.max("file_modified").alias("_arrival"))
             ch, vd = split_sheets(rows)
             ch = ch.join(arrival, "drop_file")
