@@ -85,10 +85,14 @@ class Vocabulary:
 
     def sequences(self, batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The classes of each text with its end, and text number, hash, class and count of all words."""
-        text, word, kind = _read(batch)
-        kind, count = self.look_up(word, kind)
+        found = []
+        for low in range(0, max(batch.num_rows, 1), 2048):  # what reading needs beside its result stays small
+            text, word, kind = _read(batch.slice(low, 2048))
+            kind, count = self.look_up(word, kind)
+            found.append((text + low, word, kind.astype(np.int16), count))
+        text, word, kind, count = map(np.concatenate, zip(*found))
         parts = np.split(kind, np.cumsum(np.bincount(text, minlength=batch.num_rows))[:-1]) if batch.num_rows else []
-        return [np.r_[p, END] for p in parts], text, word, kind, count
+        return [np.append(p, np.int16(END)) for p in parts], text, word, kind, count
 
 
 def fit_network(docs: DataFrame, words: Vocabulary, texts: int, rounds: int = 4, share: float = 0.02, least: int = 1500) -> Recurrent:

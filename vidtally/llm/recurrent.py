@@ -10,6 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 
 WINDOW = 16
+STRETCH = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -70,7 +71,9 @@ class Recurrent:
 
     def train(self, texts: Sequence[np.ndarray], lanes: int = 48, rate: float = 0.01) -> int:
         """One pass over ``texts``, many side by side; returns the number of words seen."""
-        texts = sorted((t for t in texts if len(t)), key=len)
+        seen = sum(map(len, texts))
+        # Long texts are learned in stretches side by side, each with a fresh state.
+        texts = sorted((t[k:k + STRETCH] for t in texts for k in range(0, len(t), STRETCH)), key=len)
         mean, square, steps = [[np.zeros_like(w) for w in self.weights] for _ in range(2)] + [0]
         groups = [texts[k:k + lanes] for k in range(0, len(texts), lanes)]
         for group in groups:
@@ -85,7 +88,7 @@ class Recurrent:
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
                     w -= rate * (m / (1 - 0.9 ** steps)) / (np.sqrt(s / (1 - 0.99 ** steps)) + 1e-6)
-        return sum(map(len, texts))
+        return seen
 
     def _window(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The state after a window, and the slope of its mean loss by every weight; -1 marks the end of a text."""
