@@ -23,6 +23,7 @@ from vidtally.llm.shingles import split_words, word_hashes
 LETTERS = 64  # classes of words that share one
 END = LETTERS  # the class of the end of a text
 SMOOTH = 0.1
+RANGE_BITS = 44  # of a hash below those that find its place among the frequent words
 
 
 def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,24 +37,29 @@ def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of a partition, each with its count."""
-    kept = np.zeros((0, 3), np.int64)
+    Rows = tuple[np.ndarray, np.ndarray, np.ndarray]  # word, class, count
 
-    def merged(rows: np.ndarray) -> np.ndarray:
-        rows = rows[np.argsort(rows[:, 0], kind="stable")]
-        first = np.nonzero(np.r_[True, rows[1:, 0] != rows[:-1, 0]])[0]
-        return np.column_stack([rows[first, :2], np.add.reduceat(rows[:, 2], first)]) if len(rows) else rows
+    def merged(parts: list[Rows]) -> Rows:
+        word, kind, n = map(np.concatenate, zip(*parts))
+        order = np.argsort(word)
+        word = word[order]
+        first = np.nonzero(np.r_[True, word[1:] != word[:-1]])[0] if len(word) else order
+        return word[first], kind[order[first]], np.add.reduceat(n[order], first) if len(word) else n
 
-    def found(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["word", "class", "n"])
+    def found(rows: Rows) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in rows], ["word", "class", "n"])
 
+    kept: list[Rows] = [(np.zeros(0, np.int64),) * 3]  # each with distinct words; the first has most of them
     for whole in batches:
         for low in range(0, whole.num_rows, 2048):
             _, word, kind = _read(whole.slice(low, 2048))
-            kept = merged(np.vstack([kept, merged(np.column_stack([word, kind, np.ones_like(word)]))]))
-            if len(kept) > 1_000_000:
-                yield found(kept)
-                kept = kept[:0]
-    yield found(kept)
+            kept.append(merged([(word, kind, np.ones_like(word))]))
+            if sum(len(k[0]) for k in kept[1:]) > 500_000:
+                kept = [merged(kept)]
+                if len(kept[0][0]) > 1_000_000:
+                    yield found(kept[0])
+                    kept = [(np.zeros(0, np.int64),) * 3]
+    yield found(merged(kept))
 
 
 class Vocabulary:
@@ -62,6 +68,8 @@ class Vocabulary:
     def __init__(self, frequent: list[tuple[int, int, int]], totals: dict[int, tuple[int, int]], texts: int, own: int):
         rows = np.array(sorted(frequent), np.int64).reshape(-1, 3)
         self.words, self.counts = rows[:, 0], rows[:, 2]
+        # Where the words of each range of hashes start, with about one word in seven ranges.
+        self.starts = np.searchsorted(self.words >> RANGE_BITS, np.arange(-1 << 63 - RANGE_BITS, 1 << 63 - RANGE_BITS)).astype(np.int32)
         self.single = np.full(len(rows), -1)
         top = np.lexsort((self.words, -self.counts))[:own]
         self.single[top] = END + 1 + np.arange(len(top))
@@ -79,7 +87,15 @@ class Vocabulary:
         """Class of each word, and its count, or -1 if the word is not among the frequent ones."""
         if not len(self.words):
             return kind, np.full(len(word), -1)
-        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        at = self.starts[(word >> RANGE_BITS) + (1 << 63 - RANGE_BITS)]
+        last = len(self.words) - 1
+        np.minimum(at, last, out=at)
+        further = np.nonzero(self.words[at] < word)[0]
+        while len(further):
+            at[further] += 1
+            further = further[at[further] <= last]
+            further = further[self.words[at[further]] < word[further]]
+        np.minimum(at, last, out=at)
         known = self.words[at] == word
         return np.where(known & (self.single[at] >= 0), self.single[at], kind), np.where(known, self.counts[at], -1)
 
@@ -101,6 +117,9 @@ def fit_network(docs: DataFrame, words: Vocabulary, texts: int, rounds: int = 4,
     A round takes a fresh ``share`` of the documents, drawn by their ids, but about ``least`` of them where there are as many."""
     model = Recurrent(np.log(words.sizes / max(words.total, 1) + 1e-7))
     spark, part = docs.sparkSession, min(1.0, max(share, least / max(texts, 1)))
+    # One pass over the texts draws those of all rounds.
+    chosen = F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1 << 20)) < int(part * (1 << 20)) for k in range(rounds)])
+    drawn = settled(docs.select("text", chosen.alias("chosen")).where(F.array_contains("chosen", True)))
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((model, words))
 
@@ -114,8 +133,7 @@ def fit_network(docs: DataFrame, words: Vocabulary, texts: int, rounds: int = 4,
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), float(seen)))],
                                                  ["place", "weight", "seen"])
 
-        drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(number)), F.lit(1 << 20)) < int(part * (1 << 20)))
-        mean = (drawn.select("text").mapInArrow(train, "place long, weight double, seen double")
+        mean = (drawn.where(F.col("chosen")[number]).select("text").mapInArrow(train, "place long, weight double, seen double")
                 .groupBy("place").agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).collect())
         if mean:
             model.load(np.array([w for _, w in sorted(map(tuple, mean))]))

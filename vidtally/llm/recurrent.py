@@ -11,10 +11,11 @@ import numpy as np
 
 WINDOW = 16
 STRETCH = 512
+BLOCK = 1024  # words whose chances are worked out together
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class Recurrent:
@@ -43,11 +44,6 @@ class Recurrent:
         fresh = np.tanh(come[:, 2 * n:] + reset * past[:, 2 * n:])
         return state + renew * (fresh - state), renew, reset, fresh, past[:, 2 * n:]
 
-    def _chances(self, state: np.ndarray) -> np.ndarray:
-        logits = state @ self.weights[2] + self.weights[3]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
     def log_likelihood(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural log probability of the class sequence of each text, over its whole length."""
         length = np.array([len(t) for t in texts], np.int64)
@@ -58,13 +54,36 @@ class Recurrent:
         words = np.concatenate([texts[k] for k in order])
         start = np.cumsum(length[order]) - length[order]
         left = len(texts) - np.cumsum(np.bincount(length))
+        # Powers of two and sums by product take half the time of natural powers and sums along rows.
+        leave = np.vstack([self.weights[2], self.weights[3]]) * np.float32(np.log2(np.e))
+        ones = np.ones(leave.shape[1], np.float32)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def look() -> None:
+            """Add the chances of the words that wait, a block at a time that fits the processor's cache."""
+            states, ahead = (np.concatenate(x) for x in zip(*waiting))
+            of = np.concatenate([np.arange(len(w)) for _, w in waiting])
+            states = np.column_stack([states, np.ones(len(states), np.float32)])
+            found = np.empty(len(of))
+            for low in range(0, len(of), BLOCK):
+                logits, word = states[low:low + BLOCK] @ leave, ahead[low:low + BLOCK]
+                own = logits[np.arange(len(word)), word]
+                found[low:low + BLOCK] = own - np.log2(np.exp2(logits, out=logits) @ ones)
+            added = np.bincount(of, found) * np.log(2)
+            total[:len(added)] += added
+            waiting.clear()
+
+        held = 0
         for k, n in enumerate(left[:-1]):  # texts that are longer than k words come first
-            word = words[start[:n] + k]
-            state = state[:n]
-            logits = state @ self.weights[2] + self.weights[3]
-            own = logits[np.arange(n), word]
-            total[:n] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            word, state = words[start[:n] + k], state[:n]
+            waiting.append((state, word))
+            held += n
+            if held >= 8 * BLOCK:
+                look()
+                held = 0
             state = self._advance(state, word)[0]
+        if waiting:
+            look()
         result = np.empty_like(total)
         result[order] = total
         return result
@@ -78,11 +97,12 @@ class Recurrent:
         groups = [texts[k:k + lanes] for k in range(0, len(texts), lanes)]
         for group in groups:
             state = np.zeros((len(group), self.hidden), np.float32)
-            for low in range(0, len(group[-1]), WINDOW):
-                part = [t[low:low + WINDOW] for t in group if len(t) > low]  # the longest texts come last
-                state = state[-len(part):]
-                words = np.array([np.pad(p, (0, WINDOW - len(p)), constant_values=-1) for p in part], np.int64).T
-                state, slopes = self._window(state, words)
+            words = np.full((-(-len(group[-1]) // WINDOW) * WINDOW, len(group)), -1)
+            for k, t in enumerate(group):
+                words[:len(t), k] = t
+            for low in range(0, len(words), WINDOW):
+                going = words[low] >= 0  # the longest texts come last
+                state, slopes = self._window(state[-going.sum():], words[low:low + WINDOW, going])
                 steps += 1
                 for w, g, m, s in zip(self.weights, slopes, mean, square):
                     m += 0.1 * (g - m)
@@ -92,28 +112,32 @@ class Recurrent:
 
     def _window(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The state after a window, and the slope of its mean loss by every weight; -1 marks the end of a text."""
-        n, slopes, past = self.hidden, [np.zeros_like(w) for w in self.weights], []
-        enter, keep, leave, _ = self.weights
-        for word in words:
-            real = word >= 0
-            chances = np.exp(self._chances(state))
-            chances[np.arange(len(word)), word] -= 1
-            chances *= real[:, None]
-            after, *gates = self._advance(state, np.maximum(word, 0))
-            past.append((state, word, real, chances, *gates))
-            state = np.where(real[:, None], after, state)
-        back = np.zeros_like(state)
-        for before, word, real, error, renew, reset, fresh, inner in reversed(past):
-            live = back * real[:, None]
+        n, (enter, keep, leave, bias) = self.hidden, self.weights
+        real, known, past, states = words >= 0, np.maximum(words, 0), [], []
+        for word, live in zip(known, real):
+            after, *gates = self._advance(state, word)
+            states.append(state)
+            past.append(gates)
+            state = np.where(live[:, None], after, state)
+        before, flat = np.concatenate(states), known.ravel()
+        error = before @ leave + bias
+        error = np.exp(error - error.max(axis=1, keepdims=True))
+        error /= (error @ np.ones(len(bias), np.float32))[:, None]
+        error[np.arange(len(flat)), flat] -= 1
+        error *= real.reshape(-1, 1)
+        missed = (error @ leave.T).reshape(*words.shape, n)
+        back, come, gone = np.zeros_like(state), [], []
+        for k in range(len(words) - 1, -1, -1):
+            renew, reset, fresh, inner = past[k]
+            live = back * real[k][:, None]
             d_fresh = live * renew * (1 - fresh ** 2)
-            d_renew = live * (fresh - before) * renew * (1 - renew)
+            d_renew = live * (fresh - states[k]) * renew * (1 - renew)
             d_reset = d_fresh * inner * reset * (1 - reset)
-            come = np.hstack([d_renew, d_reset, d_fresh])
-            gone = np.hstack([d_renew, d_reset, d_fresh * reset])
-            np.add.at(slopes[0], np.maximum(word, 0), come)
-            slopes[1] += before.T @ gone
-            slopes[2] += before.T @ error
-            slopes[3] += error.sum(axis=0)
-            back = back - live * renew + gone @ keep.T + error @ leave.T
-        count = max(int((words >= 0).sum()), 1)
+            come.append(np.hstack([d_renew, d_reset, d_fresh]))
+            gone.append(np.hstack([d_renew, d_reset, d_fresh * reset]))
+            back = back - live * renew + gone[-1] @ keep.T + missed[k]
+        chosen = np.zeros((len(flat), len(enter)), np.float32)
+        chosen[np.arange(len(flat)), flat] = 1
+        slopes = [chosen.T @ np.concatenate(come[::-1]), before.T @ np.concatenate(gone[::-1]), before.T @ error, error.sum(axis=0)]
+        count = max(int(real.sum()), 1)
         return state, [s / count for s in slopes]

@@ -21,17 +21,30 @@ def scatter(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(BLOCK - 1, base, np.uint64)])
+
+
+BLOCK = 1 << 15  # bytes that are summed together
+RISING, FALLING = _powers(BASE), _powers(pow(BASE, -1, 2**64))
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for each word of ``data`` (bytes), built up one character of all words at a time."""
-    length = ends - starts
-    order = np.argsort(-length, kind="stable")
-    at, left = starts[order], len(starts) - np.cumsum(np.bincount(length))
+    """A number for each word of ``data`` (bytes): its polynomial in ``BASE``, from running sums over blocks of bytes."""
     sums = np.zeros(len(starts), np.uint64)
-    for k, n in enumerate(left[:-1]):
-        sums[:n] = sums[:n] * np.uint64(BASE) + data[at[:n] + k] + np.uint64(1)
-    hashes = np.empty_like(sums)
-    hashes[order] = scatter(sums)
-    return hashes
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + BLOCK, BLOCK))
+    for low, a, b in zip(range(0, len(data), BLOCK), cuts, cuts[1:]):
+        block = data[low:low + BLOCK]
+        upto = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block + np.uint64(1)) * FALLING[:len(block)], out=upto[1:])
+        last = np.minimum(ends[a:b] - low, len(block))
+        sums[a:b] = (upto[last] - upto[starts[a:b] - low]) * RISING[last - 1]
+        if b > a and ends[b - 1] > low + BLOCK:  # the last word goes on in the next blocks
+            whole = int(sums[b - 1])
+            for byte in data[low + BLOCK:ends[b - 1]].tolist():
+                whole = (whole * BASE + byte + 1) % 2**64
+            sums[b - 1] = whole
+    return scatter(sums)
 
 
 def split_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
