@@ -19,8 +19,7 @@ from vidtally.operators.reshape import to_wide
 from vidtally.operators.selection import channel_selection
 from vidtally.operators.topk import top_k, top_k_per_group
 from vidtally.operators.words import cloud_word_counts, default_stop_words, with_weight
-from vidtally.plans.snapshots import (CHANNEL_METRICS, CHANNEL_OVER_TIME_SQL, VIDEO_METRICS, channel_over_time,
-                                      video_over_time)
+from vidtally.plans.snapshots import CHANNEL_METRICS, CHANNEL_OVER_TIME_SQL, VIDEO_METRICS, channel_over_time
 from vidtally.sources.tables import Tables
 
 
@@ -102,15 +101,11 @@ FROM p
 
 # ---------------------------------------------------------------- video bubble and word clouds
 
-def video_engagement(video_variables: DataFrame, video_statics: DataFrame, channel_details: DataFrame,
-                     day: dt.date | None = None, channels: Sequence[str] | None = None) -> DataFrame:
-    """Mean views, likes, comments and age per (channel name, title, descr, creation date) on one day.
-
-    Grouping by the texts rather than the id is deliberate: look-alike uploads
-    are shown as one bubble.  ``titles_shown`` counts distinct titles in the result."""
-    day = day or newest_day(video_variables)
+def shown_videos(video_variables: DataFrame, video_statics: DataFrame, channel_details: DataFrame,
+                 day: dt.date, channels: Sequence[str] | None = None) -> DataFrame:
+    """One day's snapshots of the selected channels' videos, with names and texts; videos that lack any of them are left out."""
     snaps = video_variables.where(F.col("ExtractionDay") == F.lit(day))
-    pairs = (
+    return (
         snaps.join(video_statics.select("video_id", "ChannelID", "title", "descr", "CreatedOn"), "video_id")
         .join(_names(channel_details), "ChannelID")
         .where(
@@ -118,6 +113,16 @@ def video_engagement(video_variables: DataFrame, video_statics: DataFrame, chann
             & F.col("CreatedOn").isNotNull() & channel_selection(F.col("ChannelName"), channels)
         )
     )
+
+
+def video_engagement(video_variables: DataFrame, video_statics: DataFrame, channel_details: DataFrame,
+                     day: dt.date | None = None, channels: Sequence[str] | None = None) -> DataFrame:
+    """Mean views, likes, comments and age per (channel name, title, descr, creation date) on one day.
+
+    Grouping by the texts rather than the id is deliberate: look-alike uploads
+    are shown as one bubble.  ``titles_shown`` counts distinct titles in the result."""
+    day = day or newest_day(video_variables)
+    pairs = shown_videos(video_variables, video_statics, channel_details, day, channels)
     keys = ["ChannelName", "title", "descr", "CreatedOn"]
     grouped = pairs.groupBy(*keys).agg(
         *[F.avg(m).alias(m) for m in VIDEO_METRICS],
@@ -157,14 +162,14 @@ def top_words(texts: DataFrame, text_col: str, limit: int = 200, token_stops: Se
 def top_title_words(video_variables, video_statics, channel_details, day=None, channels=None,
                     token_stops=None, word_stops=None) -> DataFrame:
     """The 200 most frequent title words of one day's dashboard selection."""
-    rows = video_engagement(video_variables, video_statics, channel_details, day, channels)
+    rows = shown_videos(video_variables, video_statics, channel_details, day or newest_day(video_variables), channels)
     return top_words(rows, "title", 200, token_stops, word_stops)
 
 
 def top_descr_words(video_variables, video_statics, channel_details, day=None, channels=None,
                     token_stops=None, word_stops=None) -> DataFrame:
     """The 200 most frequent description words of one day's dashboard selection."""
-    rows = video_engagement(video_variables, video_statics, channel_details, day, channels)
+    rows = shown_videos(video_variables, video_statics, channel_details, day or newest_day(video_variables), channels)
     return top_words(rows, "descr", 200, token_stops, word_stops)
 
 
@@ -393,15 +398,13 @@ WHERE d.ChannelName IS NOT NULL GROUP BY 1, 2
 
 
 def video_metric_pivot(video_variables: DataFrame, video_statics: DataFrame, channel_details: DataFrame) -> DataFrame:
-    """The dashboard's wide video table: mean of each Actuals attribute per day, channel name,
-    title, description and creation date, from the video long table joined to names and
-    video attributes; rows with a missing grouping value drop out, as the original pivot did."""
-    long_rows = video_over_time(video_variables, video_statics).where(F.col("AnalysisType") == "Actuals")
+    """The dashboard's wide video table: mean of each metric per day, channel name, title,
+    description and creation date.  Rows with a missing grouping value drop out."""
     attrs = video_statics.select("ChannelID", "video_id", "title", "descr", "CreatedOn")
     keys = ["ExtractionDay", "ChannelName", "title", "descr", "CreatedOn"]
-    rows = long_rows.join(_names(channel_details), "ChannelID").join(attrs, ["ChannelID", "video_id"]).na.drop(
-        subset=keys)
-    return to_wide(rows, keys, VIDEO_METRICS + ["VideoAge"])
+    rows = video_variables.join(attrs, "video_id").join(_names(channel_details), "ChannelID").na.drop(subset=keys)
+    return rows.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in VIDEO_METRICS],
+                                   F.avg(age_days(F.col("CreatedOn"), F.col("ExtractionDay"))).alias("VideoAge"))
 
 
 def video_metric_pivot_job(spark: SparkSession, folder: str) -> DataFrame:

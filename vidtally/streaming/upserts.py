@@ -1,16 +1,16 @@
 """Streaming ingest of raw pulls into keyed snapshot tables ("latest pull wins").
 
-Each micro-batch is validated and reduced to one winner per key; the winners
-are merged with the stored rows of the same days only (the table is
-partitioned by ExtractionDay, so the read prunes to those days) and the merged
-days are written back with dynamic partition overwrite.  Because the merge
-keeps the row with the greatest (pulled_at, pull_id), the final table does not
-depend on batch boundaries, arrival order or replays of a batch.
+Each micro-batch is validated, reduced to one winner per key and appended, so
+it writes in proportion to its own size.  Reading keeps the row with the greatest
+(pulled_at, pull_id) of each key, so the result does not depend on batch
+boundaries, arrival order or replays of a batch.  ``compact`` removes the rows
+that lost; run it on a schedule, between batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,45 +19,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidtally import schemas
 from vidtally.plans import ingest
-from vidtally.session import cut_lineage
+from vidtally.session import by_day, cut_lineage
 
 VERSION = ["pulled_at", "pull_id"]
-BUCKETS = 8
 
 
 class KeyedUpsert:
-    """foreachBatch sink keeping, per key, the row with the greatest (pulled_at, pull_id).
-
-    The table is partitioned by day and by a hash bucket of the id, so a batch
-    rewrites only the (day, bucket) partitions its keys fall into: a few late
-    pulls for an old day touch a few small partitions, not the whole day."""
+    """foreachBatch sink of a table with one row per key: the one with the greatest (pulled_at, pull_id)."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, source_schema: T.StructType, keys: list[str],
                  winners: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame],
-                 parse: Callable[[DataFrame], DataFrame] = lambda b: b, buckets: int = BUCKETS):
+                 parse: Callable[[DataFrame], DataFrame] = lambda b: b):
         self.spark = spark
         self.parse = parse
         self.table_path = f"{root}/{name}_snapshots"
         self.rejects_path = f"{root}/{name}_rejects"
         self.source_schema = source_schema
         self.keys = keys
-        self.buckets = buckets
         self.winners = winners
         self.rejects = rejects
         shape = winners(spark.createDataFrame([], source_schema))
         self.columns = [c for c in shape.columns if c not in VERSION]
-        self.schema = self._bucketed(shape).schema
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int"))
+        self.schema = shape.schema
 
     def create(self) -> KeyedUpsert:
-        (self.spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("ExtractionDay", "bucket")
+        (self.spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy("ExtractionDay")
          .parquet(self.table_path))
         return self
 
+    def _latest(self) -> DataFrame:
+        rest = [c for c in self.schema.fieldNames() if c not in self.keys and c not in VERSION]
+        best = (self.spark.read.schema(self.schema).parquet(self.table_path)
+                .groupBy(*self.keys).agg(F.max(F.struct(*VERSION, *rest)).alias("_s")))
+        return best.select(*self.keys, "_s.*").select(*self.schema.fieldNames())
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.table_path).drop("bucket")
+        return self._latest().select(*self.columns)
+
+    def compact(self, days: Sequence[dt.date]) -> None:
+        """Rewrite the given days with their latest rows only; no batch may write them meanwhile."""
+        latest = cut_lineage(self._latest().where(F.col("ExtractionDay").isin(list(days))))
+        (by_day(latest).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ExtractionDay").parquet(self.table_path))
 
     def read_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path)
@@ -67,22 +70,7 @@ class KeyedUpsert:
         batch = cut_lineage(self.parse(batch).drop("body"), "batch")
         (self.rejects(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejects_path))
-        new = cut_lineage(self._bucketed(self.winners(batch)))
-        touched = {}
-        for day, bucket in new.select("ExtractionDay", "bucket").distinct().collect():
-            touched.setdefault(day, []).append(bucket)
-        if not touched:
-            return
-        # One predicate per day on the two partition columns, so the read prunes to touched partitions.
-        where = F.lit(False)
-        for day, buckets in touched.items():
-            where = where | ((F.col("ExtractionDay") == F.lit(day)) & F.col("bucket").isin(buckets))
-        stored = self.spark.read.schema(self.schema).parquet(self.table_path).where(where)
-        rest = [c for c in self.schema.fieldNames() if c not in self.keys and c not in VERSION]
-        best = stored.unionByName(new).groupBy(*self.keys).agg(F.max(F.struct(*VERSION, *rest)).alias("_s"))
-        merged = cut_lineage(best.select(*self.keys, "_s.*").select(*self.schema.fieldNames()))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ExtractionDay", "bucket").parquet(self.table_path))
+        by_day(self.winners(batch).select(*self.schema.fieldNames())).write.mode("append").partitionBy("ExtractionDay").parquet(self.table_path)
 
 
 def video_upsert(spark: SparkSession, root: str) -> KeyedUpsert:
@@ -112,7 +100,7 @@ def stream_video_pulls(spark: SparkSession, source_dir: str, root: str, files_pe
     """Upsert every available video pull file and return the keyed video snapshot table."""
     sink = video_upsert(spark, root)
     start_stream(spark, source_dir, sink, schemas.VIDEO_PULLS, f"{root}/_checkpoint_video", files_per_batch).awaitTermination()
-    return sink.read().select(*sink.columns)
+    return sink.read()
 
 
 def stream_channel_pulls(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -120,4 +108,4 @@ def stream_channel_pulls(spark: SparkSession, source_dir: str, root: str, files_
     sink = channel_upsert(spark, root)
     start_stream(spark, source_dir, sink, schemas.CHANNEL_PULLS, f"{root}/_checkpoint_channel",
                  files_per_batch).awaitTermination()
-    return sink.read().select(*sink.columns)
+    return sink.read()
