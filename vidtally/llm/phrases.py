@@ -12,7 +12,7 @@ from vidtally.llm.shingles import BASE, scatter
 
 LENGTH = 100  # bytes of a string that counts as repeated
 GRAM = 32
-PLACE_BITS = 26  # of a position within the texts that are parsed together
+PLACE_BITS = 31  # of a position within the texts that are parsed together, enough for the longest string
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
