@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from vidtally.llm import (bpe_codec, exact_dedup, jaccard_join, language_model, page_text, quality_classifier, repeated_text,
                           source_mixing, token_counts, vector_search)
+from vidtally.llm.common import join_groups
 from vidtally.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -74,6 +75,21 @@ def test_similar_documents(docs):
     assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == {(k, len(s), top(k)) for k, s in sets.items()}
 
 
+def test_similar_documents_with_repeated_rows(spark):
+    """Made-up rows: the whole table twice, and an id that holds two different texts."""
+    long = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, long), (2, long + " end"), (3, "a b c d e"), (4, "a b c d e"), (5, None), (5, long + " last"), (6, "")]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows * 2, "doc_id long, text string").coalesce(1)).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 56, 1), (2, 57, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (5, 57, 1), (6, 0, 6)] * 2)
+
+
+def test_groups_of_every_size_are_joined(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    found = {tuple(r) for r in join_groups(rows, groups, ["key"], "n").select("id", "n", "last").collect()}
+    assert found == {(k, 10_000, 29_997) if k % 3 == 0 else (k, 1, k) for k in range(30_000)}
+
+
 def test_repeated_text(spark):
     rng = random.Random(4)
     parts = ["".join(rng.choice("abcdé ") for _ in range(rng.choice([20, 99, 100, 101, 400]))) for _ in range(30)]

@@ -77,6 +77,16 @@ def with_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     return likely.where(F.getbit("bits", bit) == 1).select("doc_id", "text").join(members, "doc_id")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row per ``keys``, and in ``size`` the number of its rows.
+
+    Groups with more than a 10,000th of all rows, of which there are fewer than 10,000, go to every task; so no task gets
+    all rows of a large group.  Both tables are read more than once and should be settled."""
+    large = F.col(size) > rows.count() / 10_000
+    few = F.broadcast(groups.where(large))
+    return rows.join(few, keys).unionByName(rows.join(few, keys, "left_anti").join(groups.where(~large), keys))
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """The most frequent rows of ``counts`` (any columns and ``n``), ``limit`` at most.
 

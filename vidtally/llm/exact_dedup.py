@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidtally.llm.common import ascii_lower, read_folder_table, settled
+from vidtally.llm.common import ascii_lower, join_groups, read_folder_table, settled
 
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition number above these bits
 
@@ -46,7 +46,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 64) -> DataFrame:
     text = ascii_lower(F.col("text"))
     digests = settled(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"),
                                   F.octet_length(text).alias("n_bytes"), F.monotonically_increasing_id().alias("row_id")))
-    return (digests.join(merge_runs(digests, fan_in), ["digest", "n_bytes"])
+    return (join_groups(digests, settled(merge_runs(digests, fan_in)), ["digest", "n_bytes"], "group_size")
             .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
                     (F.col("row_id") == F.col("keep.row_id")).alias("kept"), F.col("digest").alias("text_sha256")))
 

@@ -17,10 +17,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidtally.llm.common import read_folder_table, settled, with_members
+from vidtally.llm.common import join_groups, read_folder_table, settled, with_members
 from vidtally.llm.components import connected_components
 from vidtally.llm.shingles import HASH_BITS, SLICE, scatter, shingle_sets
 
@@ -52,13 +53,15 @@ def _sets(owner: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarra
 
 def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the texts into slices, and send each slice's shingles to their buckets and one row about the slice to its own."""
-    for whole in batches:
+    part = TaskContext.get().partitionId()  # keeps slices with the same rows apart
+    for number, whole in enumerate(batches):
         for low in range(0, whole.num_rows, SLICE):
             batch = whole.slice(low, SLICE)
             owner, shingle = shingle_sets(batch.column("text").to_pylist())
             size, sums, set_id = _sets(owner, shingle, batch.num_rows)
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            name = int.from_bytes(blake2b(docs.tobytes() + set_id.tobytes(), digest_size=7).digest())
+            place = np.array([part, number, low]).tobytes()
+            name = int.from_bytes(blake2b(place + docs.tobytes() + set_id.tobytes(), digest_size=7).digest())
             first = np.zeros(batch.num_rows, bool)
             first[np.unique(set_id, return_index=True)[1]] = True
 
@@ -139,6 +142,9 @@ def _compare(table: pa.Table) -> pa.Table:
     sets, texts = table["set_id"].to_numpy(), table["text"].to_pylist()
     parts = [(low, *shingle_sets(texts[low:low + SLICE])) for low in range(0, len(texts), SLICE)]
     owner, shingle = np.concatenate([o + low for low, o, _ in parts]), np.concatenate([s for *_, s in parts])
+    # Rows of one doc_id may differ; only the text that the set was made from takes part.
+    right = _sets(owner, shingle, len(sets))[2] == sets
+    shingle, owner, sets = shingle[right[owner]], (np.cumsum(right) - 1)[owner[right[owner]]], sets[right]
     size = np.bincount(owner, minlength=len(sets))
     _, place, count = np.unique(shingle, return_inverse=True, return_counts=True)
     lists, start = owner[np.argsort(place, kind="stable")], np.cumsum(count) - count
@@ -208,17 +214,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Two documents are linked when their sets of five-word shingles have at least 80 of 100 in common;
     component_id is the smallest doc_id that links lead to.  Only A-Z is lower-cased.  A text of fewer than five words has
     its word sequence as the only shingle.  Null texts and texts without words have none and link with nothing.
-    Repeated rows are one document each, with the same result; other columns are ignored."""
+    Every row with a doc_id gives one row, repeated ones too; other columns are ignored."""
     found = settled(docs.select("doc_id", "text").where("doc_id is not null")
                     .mapInArrow(_deal_shingles, _ddl(PARTS)).groupBy("bucket").applyInArrow(_count_owners, _ddl(PARTS))
                     .groupBy("slice").applyInArrow(_list_rarest, _ddl(FOUND)))
     boundary = _light_boundary(found)
     links = settled(_heavy_links(docs, found, boundary).union(_light_links(found, boundary)))
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    rows = found.where(F.col("kind") == "doc").select("doc_id", "set_id", "size").join(groups, "set_id", "left")
-    rows = settled(rows.select("doc_id", "size", F.coalesce("component", "set_id").alias("group")))
-    first = rows.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return (rows.join(first, "group", "left")
+    rows = found.where(F.col("kind") == "doc").select("doc_id", "set_id", "size")
+    sets = settled(rows.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+                   .join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id")).drop("component"))
+    classes = settled(sets.groupBy("group").agg(F.min("first").alias("component_id"), F.count("*").alias("members")))
+    classed = settled(join_groups(sets, classes, ["group"], "members").select("set_id", "copies", "component_id"))
+    return (join_groups(rows, classed, ["set_id"], "copies")
             .select("doc_id", F.col("size").cast("long").alias("n_shingles"),
                     F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
