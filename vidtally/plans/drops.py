@@ -3,7 +3,7 @@
 A drop row's position is (date in the file name, file name, sheet row); "first
 row" always means the smallest such position.  First rows are found with a
 ``min`` over a struct that leads with the position, which Spark evaluates as a
-hash aggregate with map-side partial aggregation: a hot key (a large channel)
+sort aggregate with map-side partial aggregation: a hot key (a large channel)
 is combined on every mapper before anything is shuffled.
 """
 

@@ -3,7 +3,7 @@
 Raw bodies are parsed once with declared schemas (``from_json`` with a
 corrupt-record column, so a truncated body is recognised rather than half
 read), validated with SQL expressions, and reduced to one winning response per
-key by a ``max`` over ``(pulled_at, pull_id, ...)`` structs -- a hash aggregate
+key by a ``max`` over ``(pulled_at, pull_id, ...)`` structs -- a sort aggregate
 with map-side combine, so repeated pulls of a hot key never meet in one task.
 Rejected responses are kept with a reason instead of failing the run.
 """

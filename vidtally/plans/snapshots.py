@@ -340,8 +340,8 @@ UNION ALL SELECT 'video', id, ExtractionDay, 'commentCount', pc, commentCount FR
 # ---------------------------------------------------------------- latest state and dimension checks
 
 def latest_video_state(video_variables: DataFrame) -> DataFrame:
-    """Each video's most recent snapshot, via a max over (day, counters) structs: a hash
-    aggregate with map-side partial aggregation, no sort."""
+    """Each video's most recent snapshot, via a max over (day, counters) structs, which
+    is combined within each partition before the shuffle."""
     latest = video_variables.groupBy("video_id").agg(
         F.max(F.struct("ExtractionDay", *VIDEO_METRICS)).alias("_s")
     )
