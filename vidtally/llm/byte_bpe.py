@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-REMEMBERED = 100_000  # words, and as many pieces, that a task keeps
+REMEMBERED = 100_000  # pieces that a task keeps
+WORDS = 400_000  # words that a task keeps, about 80 MB of them
 
 
 def byte_letters() -> list[str]:
@@ -90,7 +91,7 @@ class WordTable(dict):
 
     def __missing__(self, word: str):
         value = self.word(word)
-        if len(self) >= len(self.known) + REMEMBERED:
+        if len(self) >= len(self.known) + WORDS:
             self.clear()
             self.update(self.known)
         self[word] = value
