@@ -36,13 +36,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in the order of the mix."""
+    """All documents, in the order of the mix, with their places in it (mix_slot, mix_place)."""
     return in_mixed_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with digests that prove the decoded text."""
-    return round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of every document, with its place in the mix and digests that prove the decoded text."""
+    return round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep=["mix_slot", "mix_place"])
 
 
 STAGES = [
@@ -55,10 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``; the result is in the order of the mix."""
     docs = read_folder_table(spark, folder, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("mix_slot", "mix_place")

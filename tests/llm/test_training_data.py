@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vidtally.llm import (bpe_codec, exact_dedup, jaccard_join, language_model, page_text, quality_classifier, repeated_text,
                           source_mixing, token_counts, vector_search)
 from vidtally.llm.common import join_groups
@@ -136,6 +137,17 @@ def test_sources_keep_their_shares(docs):
     assert source_mixing.in_mixed_order(docs).count() == docs.count()
 
 
+def test_the_mix_outlasts_files_of_uneven_size(spark, docs, tmp_path):
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    rows, path = mixed.collect(), str(tmp_path / "mixed")
+    places = {r.doc_id: (r.mix_slot, r.mix_place) for r in source_mixing.mix_sources(docs).collect()}
+    assert [r.doc_id for r in rows] == sorted(places, key=places.get)
+    for low, high in [(0, 10), (10, 300), (300, 320), (320, len(rows))]:
+        spark.createDataFrame(rows[low:high], mixed.schema).coalesce(1).write.mode("append").parquet(path)
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(path), "")
+    assert [r.doc_id for r in encoded.orderBy("mix_slot", "mix_place").collect()] == [r.doc_id for r in rows]
+
+
 def test_top_products(spark):
     rng = np.random.default_rng(0)
     vectors = [[float(x) for x in v] for v in rng.integers(-3, 4, (400, 6)) / 7]

@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import struct
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ def _spec(tokenizer_file: str) -> str:
 
 
 def _encoder(docs: DataFrame, spec: str, lexicon_size: int) -> Batches:
-    """Compile the lexicon for ``docs``; returns what turns batches of doc_id and text into doc_id and token_ids."""
+    """Compile the lexicon for ``docs``; returns what puts token_ids in the place of text, the last column of its batches."""
     spark, plain = docs.sparkSession, TokenIds(byte_bpe.load(spec))
     words = [r[0] for r in frequent_words(docs, lexicon_size).select("word").collect()]
     name = publish_file(spark, "lexicon", compile_lexicon({w.encode(): plain.word(w) for w in words}))
@@ -90,22 +90,21 @@ def _encoder(docs: DataFrame, spec: str, lexicon_size: int) -> Batches:
         for batch in small_batches(batches):
             texts = (t.as_py() or "" for t in batch.column("text"))
             found = pa.array([_ids(ids.tokenizer.whole(t)) if (i := ids.of_text(t)) is None else i for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*batch.schema.names[:-1], "token_ids"])
 
     return run
 
 
 def _decoder(spark: SparkSession, spec: str) -> Batches:
-    """What adds the decoded text to batches of doc_id and token_ids."""
+    """What adds the decoded text to batches with token_ids."""
     shared = spark.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = byte_bpe.load(shared.value).token_bytes.__getitem__
         for batch in small_batches(batches):
             texts = (b"".join(map(of, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in batch.column("token_ids"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("token_ids"), pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
-                ["doc_id", "token_ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
+                                             [*batch.schema.names, "decoded"])
 
     return run
 
@@ -124,15 +123,16 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(_decoder(encoded.sparkSession, _spec(tokenizer_file)), DECODED)
 
 
-def round_trip(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65536) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65536, keep: Sequence[str] = ()) -> DataFrame:
     """Encode ``docs`` and decode the ids again, in one pass over the texts.
 
-    Returns doc_id, token_ids, n_tokens and digests of the ids and of the decoded text (ids_sha256,
-    decoded_sha256), to compare two encoders or to prove that nothing was lost."""
+    Returns doc_id, the columns of ``docs`` named in ``keep``, token_ids, n_tokens and digests of the ids and of the
+    decoded text (ids_sha256, decoded_sha256), to compare two encoders or to prove that nothing was lost."""
     spec = _spec(tokenizer_file)
     encoder, decoder = _encoder(docs, spec, lexicon_size), _decoder(docs.sparkSession, spec)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoder(encoder(batches)), DECODED).select(
-        "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    kept = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*keep, "doc_id", "text").mapInArrow(lambda batches: decoder(encoder(batches)), kept + DECODED).select(
+        "doc_id", *keep, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

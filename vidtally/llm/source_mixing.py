@@ -97,11 +97,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, **options) -> DataFrame:
-    """All rows of ``docs``, with their columns, sorted into the order of the mix."""
+    """All rows of ``docs``, with their columns, sorted into the order of the mix.
+
+    Files and later steps need not keep the order of rows, so mix_slot and mix_place are added as columns."""
     places = (mix_sources(docs, weights, **options)
               .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.min(F.struct("mix_slot", "mix_place")).alias("_place")))
     return (docs.join(places, F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left")
-            .orderBy("_place").drop("_mixed_id", "_place"))
+            .select(docs["*"], "_place.*").orderBy("mix_slot", "mix_place"))
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
