@@ -58,7 +58,7 @@ def test_exact_duplicates(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
-def test_similar_documents(docs):
+def similar_by_force(docs):
     sets, root = {}, {}
     for k, t in texts_of(docs).items():
         w = lowered(t).encode().split()
@@ -73,7 +73,21 @@ def test_similar_documents(docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = top(a), top(b)
                 root[max(x, y)] = min(x, y)
-    assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == {(k, len(s), top(k)) for k, s in sets.items()}
+    return {(k, len(s), top(k)) for k, s in sets.items()}
+
+
+def test_similar_documents(docs):
+    assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == similar_by_force(docs)
+
+
+@pytest.mark.parametrize("boundary", range(4, 10))
+def test_similar_documents_at_every_boundary(spark, monkeypatch, boundary):
+    """Texts of 4 to 12 shingles, each with a copy that has one word more."""
+    texts = [" ".join(f"t{n}w{k}" for k in range(n + 4 + more)) for n in range(4, 12) for more in (0, 1)]
+    pairs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(jaccard_join, "_light_boundary", lambda found: boundary)
+    found = {tuple(r) for r in jaccard_join.similar_documents(pairs).collect()}
+    assert found == similar_by_force(pairs) and len({r[2] for r in found}) == 8
 
 
 def test_similar_documents_with_repeated_rows(spark):

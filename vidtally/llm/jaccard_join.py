@@ -71,7 +71,7 @@ def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             subset_owners = np.r_[alone, owner[light]]
             subset_sizes = np.r_[size[alone], size[owner[light]] - 1]
 
-            listed = first[owner] & (size[owner] >= LIGHTEST)
+            listed = first[owner] & (size[owner] >= _least_overlap(LIGHTEST))  # the smallest that a heavy set can be similar to
             key, who = (shingle[listed] >> np.uint64(HASH_BITS - KEY_BITS)).astype(np.int64), owner[listed]
             order = np.argsort(key, kind="stable")
             key, who = key[order], who[order]
