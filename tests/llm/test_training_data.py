@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -141,16 +142,30 @@ def test_lexicon_shares_endings(tmp_path):
 
 
 def test_sources_keep_their_shares(docs):
-    rows = source_mixing.mix_sources(docs, {"s0": 2, "s1": 1, "s2": 1}, block_bytes=200, cycle=8).collect()
+    rows = source_mixing.mix_sources(docs, {"s0": 2, "s1": 1, "s2": 1}, block_bytes=200).collect()
     assert Counter(r.doc_id for r in rows) == Counter(dict.fromkeys(texts_of(docs), 1))
-    shares = source_mixing.whole_shares({"a": 5, "b": 3, "c": 1.5, "d": 0.5}, 40)
-    given, total = Counter(), sum(shares.values())
-    for source, _, slot, _ in source_mixing.fair_cycle(shares):
-        given[source] += 1
-        assert all(abs(given[s] - (slot + 1) * n / total) < 1 for s, n in shares.items())
+    given = {(r.source, r.block): r.mix_slot for r in rows}
+    assert len(set(given.values())) == len(given)
     assert source_mixing.in_mixed_order(docs).count() == docs.count()
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 3, "c": 1.5, "d": 0.5}, {"a": 0.61803, "b": 0.3, "c": 0.0817, "d": 0.0001}, {"a": 900.7} | {f"s{k}": 0.1 + k / 997 for k in range(300)}])
+def test_sources_stay_within_one_block_of_their_weights(weights):
+    total, length = sum(map(Fraction, weights.values())), 30_000
+    slots = source_mixing.fair_slots(weights, {s: math.ceil(length * Fraction(w) / total) + 1 for s, w in weights.items()})
+    assert sorted(x for of in slots.values() for x in of if x < length) == list(range(length))
+    for s, w in weights.items():
+        share = Fraction(w) / total
+        # A source is furthest from its weight just before and just after one of its blocks.
+        assert all(abs(k - x * share) < 1 and abs(k + 1 - (x + 1) * share) < 1 for k, x in enumerate(slots[s]) if x < length)
+
+
+def test_sources_that_run_out_leave_the_others_their_shares():
+    slots = source_mixing.fair_slots({"a": 2, "b": 1, "c": 1}, {"a": 1, "b": 500, "c": 500})
+    assert all(abs(k - x / 4) < 1 for s in "bc" for k, x in enumerate(slots[s]))
+
+
 def test_the_mix_outlasts_files_of_uneven_size(spark, docs, tmp_path):
     mixed = corpus_pipeline.mix(spark, docs, "")
     rows, path = mixed.collect(), str(tmp_path / "mixed")

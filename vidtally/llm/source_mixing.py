@@ -3,50 +3,55 @@
 Each source's documents are cut into blocks of about ``block_bytes``.  Block k of a source with
 weight w is released at slot floor(k / w) and due at slot ceil((k + 1) / w); giving every slot to the
 released block that is due first keeps each source within one block of its weight at all times.
-With weights in whole parts of ``cycle`` the schedule repeats after ``cycle`` slots, so one cycle is
-worked out from the weights alone and every block finds its slot by a join with that small table.
+Both times come from the exact weights, so nothing adds up however many blocks there are.  The slots
+are worked out from the weights and the sizes alone, and every block finds its own by a join.
 
 Only DataFrame functions touch the documents.  No document is dropped or repeated: a source that
 runs out leaves its later slots unused, and the others keep their proportions."""
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Mapping
 from fractions import Fraction
+from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from vidtally.llm.common import read_folder_table, settled
 
-SLOTS = T.StructType([T.StructField("source_key", T.StringType()), T.StructField("turn", T.LongType()),
-                      T.StructField("slot", T.LongType()), T.StructField("turns", T.LongType())])
-
-
-def whole_shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """``weights`` as whole numbers of slots, one at least, that add up to the cycle's length.
-
-    The cycle grows where there are more than half as many sources as slots."""
-    cycle = max(cycle, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: cycle * w / total for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[:max(0, cycle - sum(shares.values()))]:
-        shares[s] += 1
-    return shares
-
-
-def fair_cycle(shares: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
-    """Earliest deadline first over one cycle: (source, turn within the cycle, slot, turns per cycle)."""
-    cycle, given, plan = sum(shares.values()), dict.fromkeys(shares, 0), []
-    for slot in range(cycle):
-        released = [s for s, n in given.items() if n < shares[s] and n * cycle // shares[s] <= slot]
-        source = min(released, key=lambda s: (-(-(given[s] + 1) * cycle // shares[s]), Fraction(-shares[s], cycle), s))
-        plan.append((source, given[source], slot, shares[source]))
-        given[source] += 1
-    return plan
+STRETCH = 1024  # blocks whose slots are in one row
+SLOTS = pa.schema([("source_key", pa.string()), ("stretch", pa.int64()), ("slots", pa.list_(pa.int64()))])
+
+
+def fair_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array]:
+    """Slots of the ``blocks`` of each source, in order, by earliest deadline first.
+
+    A source that has run out takes no more slots; those that no other block is released for stay empty."""
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total, found = sum(parts.values()), {s: array("q") for s in blocks}
+    coming = [(0, s) for s, n in blocks.items() if n]
+    heapify(coming)
+    released: list[tuple[int, int, str]] = []
+    slot = 0
+    while coming or released:
+        if not released:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            source = heappop(coming)[1]
+            heappush(released, (-(-(len(found[source]) + 1) * total // parts[source]), -parts[source], source))
+        source = heappop(released)[2]
+        found[source].append(slot)
+        if len(found[source]) < blocks[source]:
+            heappush(coming, (len(found[source]) * total // parts[source], source))
+        slot += 1
+    return found
 
 
 def smoothed_weights(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, float]:
@@ -55,7 +60,7 @@ def smoothed_weights(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[st
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_bytes: int = 65536,
-                cycle: int = 1000, spread: int = 512) -> DataFrame:
+                spread: int = 512) -> DataFrame:
     """Place in the mix of every row of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, n_bytes, block (number within its source), mix_slot (the block's slot) and
@@ -64,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     without it the weights are ``smoothed_weights`` of the sources' bytes.
 
     Within a source, rows come in a fixed pseudo-random order of their ids; a large source is numbered
-    in ``spread`` parts, so no task holds it whole.  The driver sees one total per source.  A null
+    in ``spread`` parts, so no task holds it whole.  The driver sees one total per source and keeps eight bytes per block.  A null
     source is a source of its own; null and empty texts count as one byte, and repeated rows each get a place."""
     rows = settled(docs.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
@@ -78,22 +83,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     else:
         given = {f"={s}" if s is not None else "": w for s, w in weights.items()}
         target = {s: given.get(s, min(given.values(), default=1.0)) for s in sizes}
-    shares = whole_shares(target, cycle) if target else {}
-    slots = docs.sparkSession.createDataFrame(fair_cycle(shares), SLOTS)
+    slots = [(s, k // STRETCH, of[k:k + STRETCH]) for s, of in
+             fair_slots(target, {s: (n - 1) // block_bytes + 1 for s, n in sizes.items()}).items() for k in range(0, len(of), STRETCH)]
+    columns = zip(*slots) if slots else [[]] * len(SLOTS)
+    plan = docs.sparkSession.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, SLOTS)], schema=SLOTS))
 
     before = F.sum("part_bytes").over(W.partitionBy("source_key").orderBy("part")) - F.col("part_bytes")
     starts = parts.select("source_key", "part", before.alias("bytes_before"))
     within = W.partitionBy("source_key", "part").orderBy("draw", "doc_id", "row_id")
-    turns = F.create_map(*[F.lit(x) for s, n in shares.items() for x in (s, n)]) if shares else F.lit(None)
     placed = (rows.withColumn("upto", F.sum("n_bytes").over(within)).join(starts, ["source_key", "part"])
               .withColumn("mix_place", F.col("bytes_before") + F.col("upto") - F.col("n_bytes"))
               .withColumn("block", F.floor(F.col("mix_place") / block_bytes))
-              .withColumn("turns", turns[F.col("source_key")].cast("long") if shares else F.lit(1).cast("long"))
-              .withColumn("turn", F.col("block") % F.col("turns")))
-    length = sum(shares.values())
-    return (placed.join(F.broadcast(slots.drop("turns")), ["source_key", "turn"])
+              .withColumn("stretch", F.floor(F.col("block") / STRETCH)))
+    return (placed.join(F.broadcast(plan), ["source_key", "stretch"])
             .select("doc_id", "source", "n_bytes", "block",
-                    (F.floor(F.col("block") / F.col("turns")) * length + F.col("slot")).alias("mix_slot"), "mix_place"))
+                    F.get("slots", (F.col("block") % STRETCH).cast("int")).alias("mix_slot"), "mix_place"))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, **options) -> DataFrame:
