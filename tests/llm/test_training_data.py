@@ -204,6 +204,11 @@ def test_base_scores_and_learning(docs):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_the_network_learns_from_every_text_once(docs):
+    network = language_model.fit_network(docs, language_model.Vocabulary([], {}, 0, 0))
+    assert network.learned == sum(len(lowered(t).encode().split()) + 1 for t in texts_of(docs).values())
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(1)
     rows = [(k, " ".join(rng.choice(["tree", "water", "goes", "under", "the"]) for _ in range(40)) + "." if k % 3 else "| ".join(["buy"] * 40))

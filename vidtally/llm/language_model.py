@@ -111,15 +111,11 @@ class Vocabulary:
         return [np.append(p, np.int16(END)) for p in parts], text, word, kind, count
 
 
-def fit_network(docs: DataFrame, words: Vocabulary, texts: int, rounds: int = 4, share: float = 0.02, least: int = 1500) -> Recurrent:
+def fit_network(docs: DataFrame, words: Vocabulary, rounds: int = 4) -> Recurrent:
     """Train on all partitions at once and average the weights after each round.
 
-    A round takes a fresh ``share`` of the documents, drawn by their ids, but about ``least`` of them where there are as many."""
-    model = Recurrent(np.log(words.sizes / max(words.total, 1) + 1e-7))
-    spark, part = docs.sparkSession, min(1.0, max(share, least / max(texts, 1)))
-    # One pass over the texts draws those of all rounds.
-    chosen = F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1 << 20)) < int(part * (1 << 20)) for k in range(rounds)])
-    drawn = settled(docs.select("text", chosen.alias("chosen")).where(F.array_contains("chosen", True)))
+    The ids deal the documents out over the rounds, so the network learns from every document once."""
+    model, spark = Recurrent(np.log(words.sizes / max(words.total, 1) + 1e-7)), docs.sparkSession
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((model, words))
 
@@ -133,10 +129,12 @@ def fit_network(docs: DataFrame, words: Vocabulary, texts: int, rounds: int = 4,
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), float(seen)))],
                                                  ["place", "weight", "seen"])
 
-        mean = (drawn.where(F.col("chosen")[number]).select("text").mapInArrow(train, "place long, weight double, seen double")
-                .groupBy("place").agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).collect())
+        mean = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
+                .mapInArrow(train, "place long, weight double, seen double")
+                .groupBy("place").agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen"), F.sum("seen")).collect())
         if mean:
-            model.load(np.array([w for _, w in sorted(map(tuple, mean))]))
+            model.load(np.array([w for _, w, _ in sorted(map(tuple, mean))]))
+            model.learned += int(mean[0][2])
     return model
 
 
@@ -153,7 +151,7 @@ def score_documents(docs: DataFrame, training: DataFrame, own_classes: int = 127
     totals = {r[0]: (r[1], r[2]) for r in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect()}
     top = [tuple(r) for r in most_frequent(counts, frequent).select("word", "class", "n").collect()]
     words = Vocabulary(top, totals, texts, own_classes)
-    network = fit_network(training, words, texts)
+    network = fit_network(training, words)
     shared = docs.sparkSession.sparkContext.broadcast((network, words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

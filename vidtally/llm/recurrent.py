@@ -23,7 +23,7 @@ class Recurrent:
 
     def __init__(self, bias: np.ndarray, hidden: int = 16, seed: int = 3):
         rng, classes = np.random.default_rng(seed), len(bias)
-        self.hidden = hidden
+        self.hidden, self.learned = hidden, 0  # words that the weights were learned from
         self.weights = [rng.normal(0, 0.3, (classes, 3 * hidden)), rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
                         rng.normal(0, 0.05, (hidden, classes)), bias]
         self.weights = [w.astype(np.float32) for w in self.weights]
