@@ -226,6 +226,9 @@ def test_page_text():
             "<article><h1>Big &amp; small</h1><p>Short.<p>Two\n  lines<br>here.<script>x('</p>')</script></article>"
             "<div class='comments'><p>I do not agree with any of this, and neither does my aunt.</p></div><footer>&copy; us</footer>")
     assert page_text.main_text(page, model) == "Big & small\n\nShort.\n\nTwo lines here."
+    for tag in ("svg-icon", "video-js", "template-x", "object-view"):
+        own = page.replace("<article>", f"<{tag} name=x></{tag}><article>")
+        assert page_text.main_text(own, model) == page_text.main_text(page, model)
     assert [page_text.main_text(h, model) for h in ("", "<nav>x</nav>", "<script>never closed")] == [""] * 3
 
 
