@@ -79,15 +79,20 @@ SELECT batch, string_agg(id, ',' ORDER BY id) AS ids, CAST(count(*) AS INTEGER)
 # ---------------------------------------------------------------- channel responses
 
 def _parse(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the parsed body as ``j``, and ``json_ok`` where it is JSON at all; rows that already carry ``j`` are passed through, so a
-    caller can parse (and materialise) once and derive several results from it."""
+    """Add the parsed body as ``j``, and ``json_ok`` where it is one JSON value; rows that already carry ``j`` are passed through, so a
+    caller can parse (and materialise) once and derive several results from it.
+
+    Followed by an empty object in an array, a body shows text after its end, which parsing it alone would overlook.  The result
+    passes a generator, across which Spark does not copy expressions, so each body is parsed once however often ``j`` is used."""
     if "j" in df.columns:
         return df
-    # The schema does not tell broken JSON from JSON of another shape; as a member of an object the body shows it.
-    member = F.from_json(F.concat(F.lit('{"w":'), F.col("body"), F.lit("}")), "w string, _corrupt_record string",
-                         schemas.JSON_OPTIONS)
-    return df.withColumn("j", F.from_json("body", schema, schemas.JSON_OPTIONS)).withColumn(
-        "json_ok", F.coalesce(member.isNotNull() & member["_corrupt_record"].isNull(), F.lit(False)))
+    alone = F.concat(F.lit("["), F.col("body"), F.lit(",{}]"))
+    known = F.from_json(alone, T.ArrayType(schema), schemas.JSON_OPTIONS)
+    # JSON of another shape than the schema is still JSON.
+    other = F.size(F.from_json(alone, "array<string>", schemas.JSON_OPTIONS)) == 2
+    return (df.select("*", F.explode(F.array(known)).alias("_known"))
+            .withColumn("j", F.when(F.size("_known") == 2, F.get("_known", F.lit(0))))
+            .withColumn("json_ok", F.when(F.size("_known") == 2, True).otherwise(F.coalesce(other, F.lit(False)))).drop("_known"))
 
 
 def parse_channel_pulls(channel_pulls: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def _parsed_ok() -> F.Column:
 
 
 CHANNEL_REQUIRED = ["id", "snippet.title", "snippet.publishedAt", "statistics.viewCount",
-                    "statistics.subscriberCount", "statistics.videoCount", "contentDetails.relatedPlaylists.uploads"]
+                    "statistics.videoCount", "contentDetails.relatedPlaylists.uploads"]
 CHANNEL_COUNTERS = {"views": "statistics.viewCount", "subscribers": "statistics.subscriberCount",
                     "videoNr": "statistics.videoCount"}
 
@@ -117,13 +122,14 @@ def channel_elements(channel_pulls: DataFrame) -> DataFrame:
         missing = missing | F.col(f"it.{f}").isNull()
     bad = F.lit(False)
     for f in CHANNEL_COUNTERS.values():
-        bad = bad | ~is_decimal_int(F.col(f"it.{f}"))
+        bad = bad | (F.col(f"it.{f}").isNotNull() & ~is_decimal_int(F.col(f"it.{f}")))
     return el.withColumn("reason", F.when(missing, "missing_field").when(bad, "bad_number"))
 
 
 def flatten_channel_pulls(channel_pulls: DataFrame, with_version: bool = False) -> DataFrame:
     """One typed channel row per (ChannelID, ExtractionDay), the latest valid response winning.
 
+    A channel that hides its subscribers has no such count in the response and gets 0, as in the stored tables.
     ``with_version`` keeps the winner's ``pulled_at`` and ``pull_id`` (for merges)."""
     valid = channel_elements(channel_pulls).where(F.col("reason").isNull())
     rows = valid.select(
@@ -132,7 +138,7 @@ def flatten_channel_pulls(channel_pulls: DataFrame, with_version: bool = False)
             "pulled_at", "pull_id",
             F.col("it.snippet.title").alias("ChannelName"),
             parse_utc_date(F.col("it.snippet.publishedAt")).alias("CreatedOn"),
-            *[decimal_int(F.col(f"it.{p}")).alias(n) for n, p in CHANNEL_COUNTERS.items()],
+            *[F.coalesce(decimal_int(F.col(f"it.{p}")), F.lit(0).cast("long")).alias(n) for n, p in CHANNEL_COUNTERS.items()],
             F.col("it.contentDetails.relatedPlaylists.uploads").alias("UploadPlaylist"),
         ).alias("s"),
     )
@@ -185,16 +191,16 @@ WITH u AS (
          json_extract_string(it, '$.contentDetails.relatedPlaylists.uploads') AS up
   FROM u
 ), r AS (
-  SELECT *, CASE WHEN id IS NULL OR title IS NULL OR published IS NULL OR vc IS NULL OR sc IS NULL OR nc IS NULL
+  SELECT *, CASE WHEN id IS NULL OR title IS NULL OR published IS NULL OR vc IS NULL OR nc IS NULL
                       OR up IS NULL THEN 'missing_field'
-                 WHEN NOT ({_dec_sql('vc')} AND {_dec_sql('sc')} AND {_dec_sql('nc')}) THEN 'bad_number' END AS reason
+                 WHEN NOT ({_dec_sql('vc')} AND (sc IS NULL OR {_dec_sql('sc')}) AND {_dec_sql('nc')}) THEN 'bad_number' END AS reason
   FROM e
 )
 """
 
 FLATTEN_CHANNEL_PULLS_SQL = _CHANNEL_ELEMENTS_SQL + """
 SELECT title AS ChannelName, CAST(timezone('UTC', CAST(published AS TIMESTAMPTZ)) AS DATE) AS CreatedOn, CAST(vc AS BIGINT) AS views,
-       CAST(sc AS BIGINT) AS subscribers, CAST(nc AS BIGINT) AS videoNr, up AS UploadPlaylist, id AS ChannelID,
+       coalesce(CAST(sc AS BIGINT), 0) AS subscribers, CAST(nc AS BIGINT) AS videoNr, up AS UploadPlaylist, id AS ChannelID,
        extraction_day AS ExtractionDay
 FROM r WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY id, extraction_day ORDER BY pulled_at DESC, pull_id DESC) = 1

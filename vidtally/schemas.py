@@ -82,4 +82,5 @@ VIDEO_RESPONSE = T.StructType([
     T.StructField("_corrupt_record", S),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
