@@ -425,7 +425,7 @@ def _page_nodes(playlist_pages: DataFrame) -> DataFrame:
 
 def walk_playlists(playlist_pages: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Pages reached by following each chain from its first page: (playlist_id, ExtractionDay,
-    page_id, ok, is_start, complete).
+    page_id, ok, is_start, page_token, next_token, complete).
 
     A chain is a linked list (page -> page whose token is this page's
     nextPageToken), and one playlist may hold most pages, so the walk is done by
@@ -460,7 +460,7 @@ def walk_playlists(playlist_pages: DataFrame, max_rounds: int = 64) -> DataFrame
     ends = walked.groupBy(*g).agg(F.max(F.col("ok") & F.col("next_token").isNull()).alias("complete"))
     return walked.join(ends, g).select(
         "playlist_id", F.col("extraction_day").alias("ExtractionDay"), "page_id", "ok",
-        F.col("page_token").isNull().alias("is_start"), "complete")
+        F.col("page_token").isNull().alias("is_start"), "page_token", "next_token", "complete")
 
 
 def playlist_chain_walk(playlist_pages: DataFrame) -> DataFrame:

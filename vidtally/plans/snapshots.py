@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vidtally.functions.dates import age_days, age_years
 from vidtally.operators.deltas import carried_forward, relative_change, series_window, with_deltas
+from vidtally.operators.ordinals import dense_ordinal
 from vidtally.operators.reshape import to_long
 from vidtally.sources.tables import Tables
 
@@ -174,6 +175,30 @@ FROM l WHERE v IS NOT NULL
 """
 
 
+def sort_video_snapshots(video_variables: DataFrame, video_statics: DataFrame) -> DataFrame:
+    """Every video snapshot with its channel and age, in order of day, creation date, video and channel, ``position`` counting from 1.
+
+    Snapshots pair with every dimension row of their video and stay without one (ChannelID and VideoAge NULL, first of their
+    day).  Rows are put in order by range, so the result comes out sorted without a second shuffle and no task holds it whole."""
+    dims = video_statics.select("video_id", "ChannelID", "CreatedOn")
+    pairs = video_variables.join(dims, "video_id", "left").withColumn("VideoAge", age_days(F.col("CreatedOn"), F.col("ExtractionDay")))
+    placed = dense_ordinal(pairs, ["ExtractionDay", "CreatedOn", "video_id", "ChannelID"], "_at")
+    return placed.select((F.col("_at") + 1).alias("position"), "ChannelID", "video_id", "ExtractionDay", *VIDEO_METRICS, "VideoAge")
+
+
+def sort_video_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sort_video_snapshots(t.video_variables, t.video_statics)
+
+
+SORT_VIDEO_SNAPSHOTS_SQL = """
+SELECT row_number() OVER (ORDER BY v.ExtractionDay, s.CreatedOn NULLS FIRST, v.video_id, s.ChannelID NULLS FIRST) AS position,
+       s.ChannelID, v.video_id, v.ExtractionDay, v.viewCount, v.likeCount, v.commentCount,
+       CAST(datediff('day', s.CreatedOn, v.ExtractionDay) AS INTEGER) AS VideoAge
+FROM video_variables v LEFT JOIN video_statics s USING (video_id)
+"""
+
+
 # ---------------------------------------------------------------- calendars
 
 def calendar_days(df: DataFrame, day: str = "ExtractionDay") -> DataFrame:
