@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidtally.plans import approx, drops, export, extraction, forecast, ingest, modelling, reports, snapshots
+from vidtally.plans import (approx, availability, comparisons, drops, export, extraction, forecast, ingest, modelling, reports,
+                            snapshots, weekly)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "channel_deltas": snapshots.channel_deltas_job,
@@ -74,4 +75,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "model_export": export.model_export_job,
     "read_model_files": export.read_model_files_job,
     "daily_extraction": extraction.daily_extraction_job,
+    "video_age_benchmark": comparisons.video_age_benchmark_job,
+    "title_word_performance": comparisons.title_word_performance_job,
+    "title_change_effect": comparisons.title_change_effect_job,
+    "channel_weekly_report": weekly.channel_weekly_report_job,
+    "removed_videos": availability.removed_videos_job,
+    "retry_requests": availability.retry_requests_job,
+    "sort_video_snapshots": snapshots.sort_video_snapshots_job,
 }
