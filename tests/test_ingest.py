@@ -103,3 +103,34 @@ def test_extraction_rerun_empties_a_day_that_lost_its_rows(spark, sf0001, tmp_pa
     vv = spark.read.parquet(out + "/video_variables")
     assert vv.where(F.col("ExtractionDay") == day).count() == 0
     assert vv.count() == others
+
+
+@pytest.mark.parametrize("body,reason", [
+    ('{"items": []}', "no_items"), ('{"items": []}, "a": 1', "bad_json"), ('{"items": []}]', "bad_json"), ('{"items": [ {"snip', "bad_json"), ("", "bad_json"),
+    (' {"items": []} \n', "no_items"), ('{"items": []}{}', "bad_json"), ("[]", "no_items"), ("5", "no_items"), ("{'items': []}", "bad_json"), (None, "bad_json"),
+    ('{"items": 5}', "no_items"), ('{"items": [{}]}', "missing_field")])
+def test_which_bodies_are_json(spark, body, reason):
+    pulls = spark.createDataFrame([(1, "v", None, None, body)], g.schemas.VIDEO_PULLS)
+    assert [r.reason for r in g.video_pull_rejects(pulls).collect()] == [reason]
+
+
+def test_channels_that_hide_their_subscribers(spark):
+    """Made-up answers: a hidden count, an unreadable one, and a missing view count."""
+    import datetime as dt
+    import json
+
+    def channel(name, **counts):
+        return {"id": name, "snippet": {"title": name, "publishedAt": "2020-01-01T00:00:00Z"}, "statistics": {"viewCount": "7", "videoCount": "2"} | counts,
+                "contentDetails": {"relatedPlaylists": {"uploads": "UU"}}}
+
+    items = [channel("hidden"), channel("shown", subscriberCount="5"), channel("odd", subscriberCount="5k"), channel("bad", viewCount=None)]
+    pulls = spark.createDataFrame([(1, dt.date(2025, 3, 1), dt.datetime(2025, 3, 1), "", 200, json.dumps({"items": items}))], g.schemas.CHANNEL_PULLS)
+    assert {r.ChannelID: (r.views, r.subscribers, r.videoNr) for r in g.flatten_channel_pulls(pulls).collect()} == {"hidden": (7, 0, 2), "shown": (7, 5, 2)}
+    assert {(r.ChannelID, r.reason) for r in g.channel_pull_rejects(pulls).collect()} == {("odd", "bad_number"), ("bad", "missing_field")}
+
+
+def test_each_body_is_parsed_once(spark, sf0001):
+    from tests.test_plans import plan_of
+
+    plan = plan_of(g.video_pull_rejects_job(spark, sf0001))
+    assert plan.split("(1)")[-1].count("from_json") <= 6  # known and other shape, each named in the plan's input and output
