@@ -80,6 +80,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/vidtally-{name}-{uuid.uuid4().hex}"
 
 
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one file to wherever ``path`` leads, a shared file system included."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read from there.
 
