@@ -99,6 +99,29 @@ def test_similar_documents_with_repeated_rows(spark):
     assert Counter(map(tuple, found)) == Counter([(1, 56, 1), (2, 57, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (5, 57, 1), (6, 0, 6)] * 2)
 
 
+def test_documents_that_share_an_id_are_dropped_by_their_text(spark):
+    """Made-up rows: a near copy under the id of a text that resembles nothing, which has to stay."""
+    long, other = (" ".join(f"{c}{k}" for k in range(60)) for c in "wx")
+    rows = [(1, long, "a"), (5, long + " end", "b"), (5, other, "c"), (None, long, "d"), (7, None, "e"), (8, "", "f")]
+    kept = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string, text_id string"))
+    assert kept.columns == ["doc_id", "text", "text_id"] and sorted(r.text_id for r in kept.collect()) == ["a", "c", "d", "e", "f"]
+
+
+def test_pages_that_share_a_template(spark):
+    """Sets with many frequent shingles in common, around the least similarity, for which places and sizes decide."""
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(70)]
+    rows = []
+    for k in range(260):
+        own = [f"o{k}x{j}" for j in range(rng.choice([0, 3, 6, 9, 12, 15, 18]))]
+        words = template[:rng.choice([70, 70, 66, 60])] + own
+        rows.append((k, " ".join(words)))
+        if k % 5 == 0:
+            rows.append((1000 + k, " ".join(words[rng.randint(0, 6):] + ["more"] * rng.randint(0, 3))))
+    pages = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in jaccard_join.similar_documents(pages).collect()} == similar_by_force(pages)
+
+
 def test_groups_of_every_size_are_joined(spark):
     rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
