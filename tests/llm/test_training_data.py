@@ -261,3 +261,27 @@ def test_empty_tables(spark):
                    token_counts.count_tokens(empty, TOKENIZER), bpe_codec.round_trip(empty, TOKENIZER), source_mixing.mix_sources(empty),
                    language_model.score_documents(empty, empty)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("rows", [60, 0])
+def test_whole_pipeline(spark, tmp_path, rows):
+    """Made-up documents with shared ids, copies, nulls and columns named like those that stages add."""
+    rng = random.Random(12)
+    good = [" ".join(rng.choice(["The", "river", "town", "and", "old", "bridge", "was", "built", "slowly."]) + rng.choice(["", "s"]) for _ in range(80)) for _ in range(rows)]
+    docs = [(k, t, "a" if k % 3 else None, k, "m", 0.1) for k, t in enumerate(good)]
+    docs += [(k, f"$$ ### {k} @@ !!", "b", k, "m", 0.1) for k in range(1000, 1000 + rows)]  # junk
+    if rows:
+        docs += [(200, good[0], "a", 1, "m", 0.1), (201, good[1] + " End.", "a", 1, "m", 0.1), (201, " ".join(reversed(good[2].split())), "a", 1, "m", 0.1),
+                 (202, None, "a", 1, "m", 0.1), (None, good[3], "a", 1, "m", 0.1)]
+    schema = "doc_id long, text string, source string, mix_slot long, mix_place string, quality_score double"
+    spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(d[0], int(d[0] < 1000), 0) for d in docs if d[0] is not None and d[0] not in range(200, 203)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [(r.mix_slot, r.mix_place) for r in found if r.doc_id is not None] == sorted((r.mix_slot, r.mix_place) for r in found if r.doc_id is not None)
+    if rows:
+        kept = Counter(r.doc_id for r in found)
+        assert kept[201] == 1 and not any(k in kept for k in range(1000, 1000 + rows))
+        assert sum(kept[k] for k in (0, 200)) == 1 and kept[1] == 1 and all(kept[k] == 1 for k in range(4, rows))
+    else:
+        assert not found

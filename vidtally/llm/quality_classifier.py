@@ -136,21 +136,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000,
     return QualityModel(model.mean, model.scale, model.projection, model.phase, weights, steps, shares)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] | None = None) -> DataFrame:
-    """``docs`` with its columns (or those in ``keep``) and ``quality_score``, from 0 to 1: how likely the text is good.
+def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] | None = None, name: str = "quality_score") -> DataFrame:
+    """``docs`` with its columns (or those in ``keep``) and a score called ``name``, from 0 to 1: how likely the text is good.
 
-    Null counts as the empty text, which gets a score like any other; repeated rows score alike."""
+    The score takes the place of a column with its name.  Null counts as the empty text, which gets a score like any other; repeated rows score alike."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("quality_score")
+    docs = docs.drop(name)
     kept = list(docs.columns if keep is None else keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             statistics = [text_statistics(t.as_py() or "") for t in batch.column("text")]
             found = shared.value.score(np.array(statistics).reshape(len(statistics), -1)) if statistics else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.float64())], [*kept, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.float64())], [*kept, name])
 
-    return docs.mapInArrow(score, docs.select(*kept).schema.add("quality_score", "double"))
+    return docs.mapInArrow(score, docs.select(*kept).schema.add(name, "double"))
 
 
 def learning_rows(labels: DataFrame) -> DataFrame:
