@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidtally.llm.bpe_codec import round_trip
 from vidtally.llm.common import read_folder_table
@@ -22,7 +23,8 @@ from vidtally.session import scratch_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier takes for good more likely than not."""
     model = fit_quality(docs, learning_rows(read_folder_table(spark, folder, "labels")))
-    return score_quality(docs, model).where("quality_score >= 0.5").drop("quality_score")
+    name = "quality_score" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    return score_quality(docs, model, name=name).where(F.col(name) >= 0.5).drop(name)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
