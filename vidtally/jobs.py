@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidtally.plans import (approx, availability, comparisons, drops, export, extraction, forecast, ingest, modelling, reports,
-                            snapshots, weekly)
+from vidtally.plans import (activity, approx, availability, comparisons, drops, export, extraction, forecast, history, ingest,
+                            modelling, reports, snapshots, weekly)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "channel_deltas": snapshots.channel_deltas_job,
@@ -82,4 +82,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "removed_videos": availability.removed_videos_job,
     "retry_requests": availability.retry_requests_job,
     "sort_video_snapshots": snapshots.sort_video_snapshots_job,
+    "catalogue_views": activity.catalogue_views_job,
+    "unusual_view_days": activity.unusual_view_days_job,
+    "video_history": history.video_history_job,
+    "promoted_sites": history.promoted_sites_job,
 }
