@@ -285,3 +285,12 @@ def test_whole_pipeline(spark, tmp_path, rows):
         assert sum(kept[k] for k in (0, 200)) == 1 and kept[1] == 1 and all(kept[k] == 1 for k in range(4, rows))
     else:
         assert not found
+
+
+@pytest.mark.parametrize("silent", [
+    "<script src=/js/>track()</script>", '<script src="/a.js"/>track()</script>', "<style media=print/>b {}</style>", "<video src=/v/>no video</video>",
+    "<svg><path d='M0'/></svg>", "<svg/>", "<svg viewBox='0 0 1 1' />", "<svg data-x=/icons/><text>label</text></svg>", '<iframe src="x"/></iframe>'])
+def test_silent_elements_leave_nothing(silent):
+    """Made-up elements whose content is no text, with slashes that do and do not close them."""
+    texts = [n.text for n in page_text.page_tree(f"<article><p>Before it.</p>{silent}<p>After it.</p></article>") if n.text]
+    assert texts == ["Before it.", "After it."]

@@ -21,9 +21,11 @@ from vidtally.llm import page_examples
 from vidtally.llm.common import read_folder_table, small_batches
 
 SILENT = "script|style|noscript|template|svg|math|iframe|object|title|textarea|canvas|audio|video"
+# Only svg and math can close themselves; a slash at the end of an unquoted value closes nothing.
+CLOSES_ITSELF = r"""(?=[\s/>])(?:"[^"]*"|'[^']*'|=\s*[^\s"'>]+|[^>"'=/]|=|/(?!>))*+/>"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    rf"|<({SILENT})(?=[\s/>]|\Z)(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
+    rf"|<(?:svg|math){CLOSES_ITSELF}|<({SILENT})(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)""", re.S | re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
