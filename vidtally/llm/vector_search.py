@@ -32,7 +32,9 @@ def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 class BallTree:
-    """Vectors in the order of the tree's leaves, and its balls: centre, radius, rows, and second child."""
+    """Vectors in the order of the tree's leaves, and its balls: centre, radius, rows, and second child.
+
+    A tree is built once and then travels as bytes: the balls' numbers in one array, with the reordered vectors beside it."""
 
     def __init__(self, vectors: np.ndarray):
         self.order = np.arange(len(vectors))
@@ -56,6 +58,38 @@ class BallTree:
             self._split(low + half, high)
 
 
+    def packed(self) -> bytes:
+        return np.array([[*centre, radius, low, high, second] for centre, radius, low, high, second in self.balls]).tobytes()
+
+    @classmethod
+    def unpacked(cls, vectors: np.ndarray, balls: bytes) -> BallTree:
+        """The tree of ``vectors`` that are in the order of its leaves already."""
+        tree = cls.__new__(cls)
+        tree.order, tree.vectors = np.arange(len(vectors)), vectors
+        rows = np.frombuffer(balls).reshape(-1, vectors.shape[1] + 4)
+        tree.balls = [(row[:-4], row[-4], int(row[-3]), int(row[-2]), int(row[-1])) for row in rows]
+        return tree
+
+
+def _matrix(data: bytes, width: int, rows: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.int64).reshape(len(rows) // 8, width)
+
+
+def _with_trees(shards: DataFrame) -> DataFrame:
+    """Packed shards in the order of their trees' leaves, with the trees' ``balls``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p in batch.itertuples():
+                vectors = _matrix(p.vectors, p.width, p.rows)
+                tree = BallTree(vectors.astype(float))
+                rows, ids = (np.frombuffer(x, np.int64)[tree.order].tobytes() for x in (p.rows, p.ids))
+                yield pd.DataFrame({"width": [p.width], "shard": [p.shard], "rows": [rows], "ids": [ids],
+                                    "vectors": [vectors[tree.order].tobytes()], "balls": [tree.packed()]})
+
+    return shards.mapInPandas(run, "width int, shard long, rows binary, ids binary, vectors binary, balls binary")
+
+
 class Search:
     """The k best vectors so far of each query in a block."""
 
@@ -102,13 +136,12 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p in batch.itertuples():
-                vectors, queries = (np.frombuffer(v, np.int64).reshape(-1, p.width) if p.width else np.zeros((len(r) // 8, 0), np.int64)
-                                    for v, r in ((p.vectors, p.rows), (p.queries, p.query_rows)))
+                vectors, queries = _matrix(p.vectors, p.width, p.rows), _matrix(p.queries, p.width, p.query_rows)
                 largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * p.width
                 if largest < 2 ** 53:  # then sums of products are exact as doubles, and much faster
                     vectors, queries = vectors.astype(float), queries.astype(float)
                 rows, ids, own, own_ids, least = (np.frombuffer(x, np.int64) for x in (p.rows, p.ids, p.query_rows, p.query_ids, p.least))
-                best = Search(BallTree(vectors), rows, ids, queries, own, least, k).best
+                best = Search(BallTree.unpacked(vectors, p.balls), rows, ids, queries, own, least, k).best
                 q, place = np.nonzero(best[2] != NOTHING)
                 yield pd.DataFrame({"query_row": own[q], "query_id": own_ids[q], "vec_row": best[2][q, place],
                                     "vec_id": best[1][q, place], "score": best[0][q, place]})
@@ -136,8 +169,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
     has results of its own."""
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
-    packed = settled(_pack(vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), "shard",
-                           {"row": "rows", "vec_id": "ids", "v": "vectors"}))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
     names = {"row": "query_rows", "vec_id": "query_ids", "v": "queries", "least": "least"}
     spark = vectors.sparkSession
@@ -145,6 +176,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
     before = spark.conf.get(size)
     spark.conf.set(size, "8")  # rows are packed: a few of them fill a batch
     try:
+        packed = settled(_with_trees(_pack(vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), "shard",
+                                           {"row": "rows", "vec_id": "ids", "v": "vectors"})))
         first = F.col("block") % shards
         start = _pack(asked.withColumn("least", F.lit(int(NOTHING))), "block", names).withColumn("shard", first)
         found = settled(_search(start.join(packed, ["width", "shard"]), k))
