@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,10 +53,18 @@ SELECT *, gain / nullif(sum(gain) OVER (PARTITION BY ChannelID, ExtractionDay),
 """
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _median(values: Column) -> Column:
     """Median of a short array of doubles, the mean of the middle two if their number is even."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    return _let(F.sort_array(values), middle)
 
 
 def unusual_view_days(video_variables: DataFrame, n: int = 14, factor: float = 5.0, least: int = 5) -> DataFrame:
@@ -62,10 +72,12 @@ def unusual_view_days(video_variables: DataFrame, n: int = 14, factor: float = 5
     their median deviation (1 at least).  Days with fewer than ``least`` changes before them are passed over."""
     rates = video_deltas(video_variables).select("video_id", "ExtractionDay", (F.col("viewCount_delta") / F.col("days_delta")).alias("rate"))
     last = Window.partitionBy("video_id").orderBy("ExtractionDay").rowsBetween(-n, -1)
-    judged = (rates.withColumn("_last", F.collect_list("rate").over(last)).where(F.size("_last") >= least)
-              .withColumn("usual", _median(F.col("_last")))
-              .withColumn("spread", _median(F.transform("_last", lambda r: F.abs(r - F.col("usual"))))))
-    return judged.where(F.abs(F.col("rate") - F.col("usual")) > factor * F.greatest("spread", F.lit(1.0))).drop("_last")
+    recent = rates.withColumn("_last", F.collect_list("rate").over(last)).where(F.size("_last") >= least)
+    judged = _let(_median(F.col("_last")), lambda usual: F.struct(
+        usual.alias("usual"), _median(F.transform("_last", lambda r: F.abs(r - usual))).alias("spread")))
+    # Spark does not copy expressions across a generator, so the medians are not worked out again for the filter.
+    return (recent.select("video_id", "ExtractionDay", "rate", F.inline(F.array(judged)))
+            .where(F.abs(F.col("rate") - F.col("usual")) > factor * F.greatest("spread", F.lit(1.0))))
 
 
 def unusual_view_days_job(spark: SparkSession, folder: str) -> DataFrame:
