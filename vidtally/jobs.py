@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vidtally.plans import (activity, approx, availability, comparisons, drops, export, extraction, forecast, history, ingest,
-                            modelling, reports, snapshots, weekly)
+                            modelling, reports, similarity, snapshots, weekly)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "channel_deltas": snapshots.channel_deltas_job,
@@ -86,4 +86,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "unusual_view_days": activity.unusual_view_days_job,
     "video_history": history.video_history_job,
     "promoted_sites": history.promoted_sites_job,
+    "similar_channels": similarity.similar_channels_job,
 }
