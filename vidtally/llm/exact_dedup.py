@@ -19,7 +19,7 @@ from vidtally.llm.common import ascii_lower, join_groups, read_folder_table, set
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition number above these bits
 
 
-def merge_runs(digests: DataFrame, fan_in: int = 64) -> DataFrame:
+def merge_runs(digests: DataFrame, fan_in: int = 8) -> DataFrame:
     """Merge the runs of ``digests`` (digest, n_bytes, row_id, doc_id) into one run.
 
     Returns one row per distinct text: digest, n_bytes, keep (doc_id, row_id) and group_size.  The
@@ -37,7 +37,7 @@ def merge_runs(digests: DataFrame, fan_in: int = 64) -> DataFrame:
             return runs.drop("run")
 
 
-def exact_duplicates(docs: DataFrame, fan_in: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): which row of equal texts stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as the empty text.  Of equal
@@ -51,7 +51,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 64) -> DataFrame:
                     (F.col("row_id") == F.col("keep.row_id")).alias("kept"), F.col("digest").alias("text_sha256")))
 
 
-def drop_exact_duplicates(docs: DataFrame, fan_in: int = 64) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     marks = exact_duplicates(docs, fan_in).where("kept").select(
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
