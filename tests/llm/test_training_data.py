@@ -129,6 +129,13 @@ def test_groups_of_every_size_are_joined(spark):
     assert found == {(k, 10_000, 29_997) if k % 3 == 0 else (k, 1, k) for k in range(30_000)}
 
 
+def test_strings_with_one_hash_are_not_taken_for_equal():
+    """Made-up entries that share an item's hash: equal only where the trigger, or the second hash, agrees too."""
+    same = {"docs": np.array([1, 2, 3, 4]), "items": np.full(4, 9, np.uint64), "first": np.zeros(4, np.int64)}
+    for proof in ("triggers", "proofs"):
+        assert repeated_text._later(same | {proof: np.array([5, 6, 6, 5], np.uint64)}).tolist() == [False, False, True, True]
+
+
 def test_repeated_text(spark):
     rng = random.Random(4)
     parts = ["".join(rng.choice("abcdé ") for _ in range(rng.choice([20, 99, 100, 101, 400]))) for _ in range(30)]

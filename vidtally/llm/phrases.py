@@ -24,11 +24,11 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return scatter(hashes)
 
 
-def extent_hashes(grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def extent_hashes(grams: np.ndarray, first: np.ndarray, last: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash of the text that the strings starting at ``first`` to ``last`` cover: six grams from both its ends reach
-    over all of it, as a phrase has at most ``LENGTH - GRAM + 1`` strings."""
+    over all of it, as a phrase has at most ``LENGTH - GRAM + 1`` strings.  Each ``seed`` gives a hash of its own."""
     end = last + LENGTH
-    total = (last - first).astype(np.uint64)
+    total = scatter((last - first).astype(np.uint64) + np.uint64(seed * LENGTH))
     for place in (first, first + GRAM, first + 2 * GRAM, end - GRAM, end - 2 * GRAM, end - 3 * GRAM):
         total = scatter(total * np.uint64(BASE) + grams[place])
     return total

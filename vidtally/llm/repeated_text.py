@@ -23,7 +23,7 @@ from vidtally.llm.common import read_folder_table, settled, small_batches, with_
 from vidtally.llm.phrases import LENGTH, extent_hashes, gram_hashes, parse
 
 REPEATED, SHARED = 1, 2
-KINDS = {"docs": np.int64, "rows": np.int32, "triggers": np.uint32, "items": np.uint64, "first": np.int32, "count": np.uint8}
+KINDS = {"docs": np.int64, "rows": np.int32, "triggers": np.uint32, "items": np.uint64, "proofs": np.uint32, "first": np.int32, "count": np.uint8}
 PACKED = pa.schema([("share", pa.int32()), ("slice", pa.int64()), ("state", pa.int32()), *((c, pa.binary()) for c in KINDS)])
 PACKED_DDL = "share int, slice long, state int, " + ", ".join(f"{c} binary" for c in KINDS)
 SPANS_DDL = "doc_id long, state int, spans array<int>"
@@ -48,10 +48,15 @@ def _pick(entries: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndar
 
 
 def _later(entries: dict[str, np.ndarray]) -> np.ndarray:
-    """Which entries have an equal item earlier in corpus order (by document, then by place)."""
-    order = np.lexsort((entries["first"], entries["docs"], entries["items"]))
-    item, doc, first = (entries[c][order] for c in ("items", "docs", "first"))
-    leader = np.maximum.accumulate(np.where(np.r_[True, item[1:] != item[:-1]], np.arange(len(item)), 0)) if len(item) else order
+    """Which entries have an equal item earlier in corpus order (by document, then by place).
+
+    Hashes of 64 bits would take some different strings of a very large corpus for equal.  So a phrase's trigger has to agree
+    too, and a single string's second hash."""
+    proofs = entries["triggers"] if len(entries.get("triggers", ())) else entries["proofs"]
+    order = np.lexsort((entries["first"], entries["docs"], proofs, entries["items"]))
+    item, proof, doc, first = (c[order] for c in (entries["items"], proofs, entries["docs"], entries["first"]))
+    new = np.r_[True, (item[1:] != item[:-1]) | (proof[1:] != proof[:-1])]
+    leader = np.maximum.accumulate(np.where(new, np.arange(len(item)), 0)) if len(item) else order
     later = np.zeros(len(item), bool)
     later[order] = (doc != doc[leader]) | (first != first[leader])
     return later
@@ -64,7 +69,7 @@ def _deal(entries: dict[str, np.ndarray], shares: int) -> pa.RecordBatch:
     entries = _pick(entries, np.lexsort((entries["first"], entries["docs"])))
     later = _later(entries)
     name = int.from_bytes(blake2b(entries["docs"].tobytes() + entries["items"].tobytes(), digest_size=7).digest())
-    rows = [_pack(-1 - name % shares, name, REPEATED, _pick(entries, later))]
+    rows = [_pack(-1 - name % shares, name, REPEATED, {c: entries[c][later] for c in ("docs", "first", "count")})]
     entries = _pick(entries, ~later)
     share = (entries.get("triggers", entries["items"]) % np.uint64(shares)).astype(np.int64)
     order = np.argsort(share, kind="stable")
@@ -80,7 +85,7 @@ def _settle_share(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     if rows[0]["share"] < 0:
         return table
-    entries = _unpack(rows, ("triggers", "items", "first", "count"))
+    entries = _unpack(rows, ("triggers", "items", "proofs", "first", "count"))
     later = _later(entries)
     state = np.where(later, REPEATED, 0)
     if len(entries["triggers"]):
@@ -159,9 +164,10 @@ def repeated_spans(docs: DataFrame, shares: int | None = None) -> DataFrame:
             places = [np.array(s.as_py()).reshape(-1, 2) for s in rows.column("spans")]
             text = np.repeat(np.arange(len(places)), [int((p[:, 1] - p[:, 0]).sum()) for p in places])
             at = np.concatenate([np.arange(a, b) for p in places for a, b in p])
-            item = extent_hashes(grams, starts[text] + at, starts[text] + at)
+            place = starts[text] + at
+            proof = extent_hashes(grams, place, place, seed=1) >> np.uint64(32)
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            yield _deal({"docs": ids[text], "items": item, "first": at, "count": np.ones(len(at), np.uint8)}, shares)
+            yield _deal({"docs": ids[text], "items": extent_hashes(grams, place, place), "proofs": proof, "first": at, "count": np.ones(len(at), np.uint8)}, shares)
 
     found = _settled_spans(docs.mapInArrow(phrases, PACKED_DDL))
     still_open = (found.where(F.col("state") == SHARED).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
