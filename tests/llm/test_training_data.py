@@ -18,6 +18,7 @@ from vidtally.llm import (bpe_codec, exact_dedup, jaccard_join, language_model,
                           source_mixing, token_counts, vector_search)
 from vidtally.llm.common import join_groups
 from vidtally.llm.lexicon import Lexicon, compile_lexicon
+from vidtally.llm.phrases import equal_strings
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " \t\n", "a<|endoftext|>b", "  x  y\n\n z\t\tq ", "don't we'll 'S", "՘abc 中文 ½ Ⅳ x² _a_ __",
@@ -136,7 +137,23 @@ def test_strings_with_one_hash_are_not_taken_for_equal():
         assert repeated_text._later(same | {proof: np.array([5, 6, 6, 5], np.uint64)}).tolist() == [False, False, True, True]
 
 
-def test_repeated_text(spark):
+def test_equal_strings_stand_together():
+    rng = random.Random(8)
+    text = bytes(rng.choice(b"ab") for _ in range(150)) * 3 + b"a" * 130 + bytes(rng.choice(b"ab") for _ in range(300))
+    starts = [k for k in range(len(text) - 99) if k % 7]
+    places = defaultdict(set)
+    for k, at in enumerate(starts):
+        places[text[at:at + 100]].add(k)
+    found = defaultdict(set)
+    for k, group in zip(*equal_strings(np.frombuffer(text, np.uint8), np.array(starts))):
+        found[group].add(k)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(p) for p in places.values() if len(p) > 1)
+    assert not len(equal_strings(np.zeros(0, np.uint8), np.zeros(0, np.int64))[0])
+
+
+@pytest.mark.parametrize("crowd", [1, 3, 100_000])
+def test_repeated_text(spark, crowd):
+    """Also with triggers in more phrases than are sorted together."""
     rng = random.Random(4)
     parts = ["".join(rng.choice("abcdé ") for _ in range(rng.choice([20, 99, 100, 101, 400]))) for _ in range(30)]
     rows = [(k, "".join(rng.choice(parts) for _ in range(rng.randint(0, 8)))) for k in range(150)]
@@ -150,7 +167,7 @@ def test_repeated_text(spark):
                 gone[p:p + 100] = b"\1" * 100
             seen.add(data[p:p + 100])
         want[k] = (len(data), sum(gone), sum(map(bool, bytes(gone).split(b"\0"))), bytes(c for c, g in zip(data, gone) if not g))
-    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), crowd=crowd).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
 
 

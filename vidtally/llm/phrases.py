@@ -55,3 +55,23 @@ def parse(grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[n
     end = inside & np.r_[(trigger[1:] != trigger[:-1]) | ~inside[1:], True]
     first, last = np.nonzero(new)[0], np.nonzero(end)[0]
     return grams[trigger[first]], first, last
+
+
+def equal_strings(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of ``LENGTH`` bytes that occur more than once among those at ``starts``: their numbers, and the group of equals
+    that each belongs to.
+
+    This is the part of the text's suffix array that matters here.  Suffixes are sorted by eight bytes at a time, each step
+    within the groups that the one before left; those that no longer equal another leave, so unlike text costs one step."""
+    string, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    eight = np.ndarray((max(len(text) - 7, 0),), ">u8", np.ascontiguousarray(text), strides=(1,))
+    for step in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        if not len(string):
+            break
+        word = eight[starts[string] + step].astype(np.uint64)
+        order = np.lexsort((word, group))
+        string, group, word = string[order], group[order], word[order]
+        new = np.r_[True, (group[1:] != group[:-1]) | (word[1:] != word[:-1])]
+        again = ~(new & np.r_[new[1:], True])
+        string, group = string[again], np.cumsum(new)[again]
+    return string, group

@@ -1,10 +1,14 @@
 """Removing repeated strings of 100 bytes or more across a corpus, with prefix-free parsing.
 
-Texts are parsed into phrases at rolling-hash triggers (see ``phrases``).  The dictionary of distinct phrases is
-sorted in shares, one task each, with every phrase's occurrences in corpus order, as a suffix array would list
-them.  A phrase that occurred before is repeated as a whole, so highly repetitive text is settled phrase by phrase.
-Only where one trigger stands in different phrases can single strings still be shared: those phrases are opened,
-and their strings are sorted and compared in the same way.
+Texts are parsed into phrases at rolling-hash triggers (see ``phrases``), and two kinds of order find the repeats.
+The parse is sorted by phrase and then by place in the corpus: a phrase that occurred before is repeated as a whole, so
+highly repetitive text is settled phrase by phrase.  That leaves a dictionary, in which each phrase stands once.  Only
+phrases around one trigger can still share strings, so the texts of those are brought together by trigger, and a suffix
+array of them lists equal strings side by side; the places of their phrases say which one is the earliest.
+
+Both orders are built in shares of the dictionary, one task each, whose number follows the length of the corpus.  A
+trigger that stands in very many phrases, such as part of a line found on most pages, would still outgrow its share; its
+strings are dealt out one by one instead, by their hashes.
 
 Occurrences travel as packed arrays, one per slice of texts and share of the dictionary.  Copies within
 a slice are settled there, so a very common passage reaches its share once per slice."""
@@ -16,14 +20,18 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidtally.llm.common import read_folder_table, settled, small_batches, with_members
-from vidtally.llm.phrases import LENGTH, extent_hashes, gram_hashes, parse
-
-REPEATED, SHARED = 1, 2
-KINDS = {"docs": np.int64, "rows": np.int32, "triggers": np.uint32, "items": np.uint64, "proofs": np.uint32, "first": np.int32, "count": np.uint8}
+from vidtally.llm.phrases import LENGTH, equal_strings, extent_hashes, gram_hashes, parse
+
+REPEATED, SHARED, CROWDED = 1, 2, 3  # phrases that occurred before, and others by how many have the same trigger
+CROWD = 100_000  # phrases of one trigger whose texts are sorted in one task, about 14 MB
+SHARE_BYTES = 1 << 27  # text of the corpus for each share of its dictionary
+KINDS = {"docs": np.int64, "rows": np.int32, "triggers": np.uint32, "items": np.uint64, "proofs": np.uint32,
+         "first": np.int32, "count": np.uint8,
+         "letters": np.uint8}
 PACKED = pa.schema([("share", pa.int32()), ("slice", pa.int64()), ("state", pa.int32()), *((c, pa.binary()) for c in KINDS)])
 PACKED_DDL = "share int, slice long, state int, " + ", ".join(f"{c} binary" for c in KINDS)
 SPANS_DDL = "doc_id long, state int, spans array<int>"
@@ -80,11 +88,46 @@ def _deal(entries: dict[str, np.ndarray], shares: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, PACKED)
 
 
-def _settle_share(table: pa.Table) -> pa.Table:
+def _deal_phrases(entries: dict[str, np.ndarray], text: bytes, places: np.ndarray, shares: int) -> pa.RecordBatch:
+    """Send a slice's phrases, which stand in ``text`` from ``places`` on, to the shares of their triggers."""
+    share = (entries.pop("triggers") % np.uint64(shares)).astype(np.int64)
+    order = np.lexsort((entries["first"], entries["docs"], share))
+    cuts = np.searchsorted(share[order], np.arange(shares + 1))
+    ends, rows = places + entries["count"] + LENGTH - 1, []
+    for s in np.unique(share):
+        own = order[cuts[s]:cuts[s + 1]]
+        letters = b"".join(text[a:b] for a, b in zip(places[own].tolist(), ends[own].tolist()))
+        part = _pick(entries, own)
+        name = int.from_bytes(blake2b(part["docs"].tobytes() + part["first"].tobytes(), digest_size=7).digest())
+        rows.append(_pack(shares + int(s), name, 0, part | {"letters": np.frombuffer(letters, np.uint8)}))
+    return pa.RecordBatch.from_pylist(rows, PACKED)
+
+
+def _repeated_runs(rows: list[dict]) -> list[dict]:
+    """In one share of the dictionary's texts: runs of strings that also start earlier in the corpus."""
+    phrases = _unpack(rows, ("first", "count", "letters"))
+    count = phrases["count"].astype(np.int64)
+    phrase = np.repeat(np.arange(len(count)), count)
+    within = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
+    begins = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
+    string, group = equal_strings(phrases["letters"], begins[phrase] + within)
+    first = phrases["first"][phrase[string]] + within[string]
+    later = np.zeros(len(phrase) + 1, bool)
+    later[string] = _later({"items": group, "proofs": np.zeros_like(group), "docs": phrases["docs"][phrase[string]], "first": first})
+    start = np.nonzero(later[:-1] & ~(np.r_[False, later[:-2]] & (within > 0)))[0]
+    end = np.nonzero(later[:-1] & ~(later[1:] & np.r_[within[1:] > 0, False]))[0]
+    runs = {"docs": phrases["docs"][phrase[start]], "first": phrases["first"][phrase[start]] + within[start], "count": end - start + 1}
+    cuts = np.searchsorted(phrase[start], np.cumsum([0, *(np.frombuffer(r["rows"], np.int32).sum() for r in rows)]))
+    return [_pack(r["share"], r["slice"], REPEATED, _pick(runs, np.arange(a, b))) for r, a, b in zip(rows, cuts, cuts[1:]) if b > a]
+
+
+def _settle_share(table: pa.Table, crowd: int) -> pa.Table:
     """In one share of the dictionary: entries that repeat an earlier one, and first ones whose trigger others share."""
     rows = table.to_pylist()
     if rows[0]["share"] < 0:
         return table
+    if rows[0]["letters"] is not None:
+        return pa.Table.from_pylist(_repeated_runs(rows), PACKED)
     entries = _unpack(rows, ("triggers", "items", "proofs", "first", "count"))
     later = _later(entries)
     state = np.where(later, REPEATED, 0)
@@ -92,11 +135,12 @@ def _settle_share(table: pa.Table) -> pa.Table:
         firsts = np.nonzero(~later)[0]
         pairs = np.unique(np.column_stack([entries["triggers"][firsts].astype(np.uint64), entries["items"][firsts]]), axis=0)
         trigger, phrases = np.unique(pairs[:, 0], return_counts=True)
-        state[firsts[phrases[np.searchsorted(trigger, entries["triggers"][firsts])] > 1]] = SHARED
+        around = phrases[np.searchsorted(trigger, entries["triggers"][firsts])]
+        state[firsts] = np.select([around > crowd, around > 1], [CROWDED, SHARED])
     cuts = np.cumsum([0, *(np.frombuffer(r["rows"], np.int32).sum() for r in rows)])
     found = []
     for r, a, b in zip(rows, cuts, cuts[1:]):
-        for s in (REPEATED, SHARED):
+        for s in (REPEATED, SHARED, CROWDED):
             at = a + np.nonzero(state[a:b] == s)[0]
             if len(at):
                 found.append(_pack(r["share"], r["slice"], s, {c: entries[c][at] for c in ("docs", "first", "count")}))
@@ -114,7 +158,7 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 def _gather(table: pa.Table) -> pa.Table:
     """For one slice, each document's repeated spans, and the places of strings that are still open."""
     found = []
-    for state in (REPEATED, SHARED):
+    for state in (REPEATED, SHARED, CROWDED):
         entries = _unpack([r for r in table.to_pylist() if r["state"] == state], ("first", "count"))
         order = np.argsort(entries["docs"], kind="stable")
         ids, at = np.unique(entries["docs"][order], return_index=True)
@@ -125,8 +169,8 @@ def _gather(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(found, pa.schema([("doc_id", pa.int64()), ("state", pa.int32()), ("spans", pa.list_(pa.int32()))]))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches in parts of about ``TEXT_BYTES``: the rows, the hashed grams of their texts, and each text's place and length."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches in parts of about ``TEXT_BYTES``: the rows, their joined texts, the hashed grams of these, and each text's place and length."""
     for batch in small_batches(batches):
         texts = [(t.as_py() or "").encode() for t in batch.column("text")]
         lengths = np.array([len(t) for t in texts], np.int64)
@@ -135,24 +179,34 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             rows = np.nonzero(part == p)[0]
             joined = b"\n".join(texts[k] for k in rows) + bytes(2 * LENGTH)
             own = lengths[rows]
-            yield (batch.slice(int(rows[0]), len(rows)), gram_hashes(np.frombuffer(joined, np.uint8)), np.cumsum(own + 1) - own - 1, own)
+            yield (batch.slice(int(rows[0]), len(rows)), joined, gram_hashes(np.frombuffer(joined, np.uint8)), np.cumsum(own + 1) - own - 1, own)
 
 
-def _settled_spans(dealt: DataFrame) -> DataFrame:
-    return settled(dealt.groupBy("share").applyInArrow(_settle_share, PACKED_DDL)
-                   .groupBy("slice").applyInArrow(_gather, SPANS_DDL))
+def _places(spans: pa.Array, starts: np.ndarray) -> np.ndarray:
+    """All places within the spans of texts that start at ``starts``, in order."""
+    spans = [np.array(s.as_py() or [], np.int64).reshape(-1, 2) + start for s, start in zip(spans, starts)]
+    return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for own in spans for a, b in merge_spans(own))])
 
 
-def repeated_spans(docs: DataFrame, shares: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, shares: int | None = None, crowd: int = CROWD) -> DataFrame:
     """Spans of bytes in ``docs`` (doc_id, text) that strings of 100 bytes cover which also start earlier.
 
     Earlier means in a document with a smaller doc_id, or further ahead in the same one.  Returns one row for each document
-    with such spans: doc_id and spans, as start, end, start, end and so on."""
-    shares = shares or max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    with such spans: doc_id and spans, as start, end, start, end and so on.  ``shares`` is the number of parts of the
+    dictionary, and ``crowd`` the number of phrases around one trigger that are sorted together."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    if not shares:
+        length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shares = max(64, length // SHARE_BYTES)
+
+    def settle(table: pa.Table) -> pa.Table:
+        return _settle_share(table, crowd)
+
+    def settled_spans(dealt: DataFrame) -> DataFrame:
+        return settled(dealt.groupBy("share").applyInArrow(settle, PACKED_DDL).groupBy("slice").applyInArrow(_gather, SPANS_DDL))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, grams, starts, lengths in _texts(batches):
+        for rows, _, grams, starts, lengths in _texts(batches):
             trigger, first, last = parse(grams, starts, lengths)
             text = np.searchsorted(starts, first, side="right") - 1
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
@@ -160,29 +214,37 @@ def repeated_spans(docs: DataFrame, shares: int | None = None) -> DataFrame:
                          "first": first - starts[text], "count": last - first + 1}, shares)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, grams, starts, _ in _texts(batches):
-            places = [np.array(s.as_py()).reshape(-1, 2) for s in rows.column("spans")]
-            text = np.repeat(np.arange(len(places)), [int((p[:, 1] - p[:, 0]).sum()) for p in places])
-            at = np.concatenate([np.arange(a, b) for p in places for a, b in p])
-            place = starts[text] + at
-            proof = extent_hashes(grams, place, place, seed=1) >> np.uint64(32)
+        for rows, joined, grams, starts, lengths in _texts(batches):
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            yield _deal({"docs": ids[text], "items": extent_hashes(grams, place, place), "proofs": proof, "first": at, "count": np.ones(len(at), np.uint8)}, shares)
+            trigger, first, last = parse(grams, starts, lengths)
+            own = np.isin(first, _places(rows.column("shared"), starts))
+            trigger, first, last = trigger[own], first[own], last[own]
+            text = np.searchsorted(starts, first, side="right") - 1
+            yield _deal_phrases({"docs": ids[text], "triggers": trigger, "first": first - starts[text], "count": last - first + 1},
+                                joined, first, shares)
+            place = _places(rows.column("crowded"), starts)
+            if len(place):
+                text = np.searchsorted(starts, place, side="right") - 1
+                proof = extent_hashes(grams, place, place, seed=1) >> np.uint64(32)
+                yield _deal({"docs": ids[text], "items": extent_hashes(grams, place, place), "proofs": proof,
+                             "first": place - starts[text], "count": np.ones(len(place), np.uint8)}, shares)
+
+    def spans(state: int) -> Column:
+        return F.flatten(F.collect_list(F.when(F.col("state") == state, F.col("spans"))))
 
-    found = _settled_spans(docs.mapInArrow(phrases, PACKED_DDL))
-    still_open = (found.where(F.col("state") == SHARED).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    opened = _settled_spans(with_members(docs, settled(still_open)).select("doc_id", "text", "spans").mapInArrow(strings, PACKED_DDL))
-    return (found.union(opened).where(F.col("state") == REPEATED)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    found = settled_spans(docs.mapInArrow(phrases, PACKED_DDL))
+    still_open = found.where(F.col("state") != REPEATED).groupBy("doc_id").agg(spans(SHARED).alias("shared"), spans(CROWDED).alias("crowded"))
+    opened = settled_spans(with_members(docs, settled(still_open)).select("doc_id", "text", "shared", "crowded").mapInArrow(strings, PACKED_DDL))
+    return found.union(opened).where(F.col("state") == REPEATED).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, shares: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, shares: int | None = None, crowd: int = CROWD) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) without its repeated strings: doc_id, n_bytes, n_removed, n_spans, kept.
 
     ``kept`` holds the bytes that are left, joined; they can begin or end inside a character.  Strings are judged by the
     texts as they came, not by what is left.  Null and empty texts keep nothing and lose nothing.  Rows that share a doc_id
     must be copies of each other, and count as one document; other columns are ignored."""
-    spans = settled(repeated_spans(docs, shares))
+    spans = settled(repeated_spans(docs, shares, crowd))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
