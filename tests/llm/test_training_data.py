@@ -19,6 +19,7 @@ from vidtally.llm import (bpe_codec, exact_dedup, jaccard_join, language_model,
 from vidtally.llm.common import join_groups
 from vidtally.llm.lexicon import Lexicon, compile_lexicon
 from vidtally.llm.phrases import equal_strings
+from vidtally.llm.recurrent import Recurrent
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " \t\n", "a<|endoftext|>b", "  x  y\n\n z\t\tq ", "don't we'll 'S", "՘abc 中文 ½ Ⅳ x² _a_ __",
@@ -256,6 +257,61 @@ def test_the_network_learns_from_every_text_once(docs):
     assert network.learned == sum(len(lowered(t).encode().split()) + 1 for t in texts_of(docs).values())
 
 
+@pytest.fixture
+def network():
+    """A small network in double precision: 3 words on their own and 70 others in classes, the last one not full."""
+    chances = np.random.default_rng(1).dirichlet(np.ones(73))
+    model = Recurrent(chances, 3, hidden=4)
+    model.weights = [w.astype(float) for w in model.weights]
+    return model
+
+
+def test_likelihood_is_the_product_of_all_words(network):
+    enter, keep, leave, bias, inner, inner_bias = network.weights
+    texts = [np.array(t, np.int16) for t in ([2], [5, 40, 72, 0, 3, 2], [], [70, 1, 2])]
+    want = []
+    for text in texts:
+        state, total = np.zeros(4), 0.0
+        for word in text:
+            chance = np.exp(state @ leave + bias)
+            chance /= chance.sum()
+            within = np.exp(np.einsum("h,ghm->gm", state, inner) + inner_bias)
+            within /= within.sum(axis=1, keepdims=True)
+            total += math.log(np.r_[chance[:3], (chance[3:, None] * within).ravel()][word])
+            come, past = enter[word], state @ keep
+            renew, reset = (1 / (1 + np.exp(-(come[a:a + 4] + past[a:a + 4]))) for a in (0, 4))
+            state = (1 - renew) * state + renew * np.tanh(come[8:] + reset * past[8:])
+        want.append(total)
+    assert np.allclose(network.log_likelihood(texts), want, atol=1e-5)
+
+
+def test_slopes_are_those_of_the_likelihood(network):
+    texts = [np.array([5, 40, 72, 0, 5, 3, 2]), np.array([70, 1, 2])]
+    words = np.full((8, 2), -1)
+    for k, t in enumerate(texts):
+        words[:len(t), k] = t
+    slopes = network._window(np.zeros((2, 4)), words)[1]
+    rng = random.Random(3)
+    for weights, slope in zip(network.weights, slopes):
+        for place in {np.unravel_index(np.abs(slope).argmax(), slope.shape)} | {tuple(map(rng.randrange, slope.shape)) for _ in range(20)}:
+            loss, kept = [], weights[place]
+            for step in (-1e-3, 1e-3):
+                weights[place] = kept + step
+                loss.append(-network.log_likelihood(texts).sum() / 10)
+            weights[place] = kept
+            assert (loss[1] - loss[0]) / 2e-3 == pytest.approx(slope[place], abs=2e-5)
+
+
+def test_long_texts_carry_their_state(network):
+    texts = [np.random.default_rng(k).integers(0, 73, n) for k, n in enumerate([1300, 512, 3, 600])]
+    found = network._stretches(texts)
+    assert sorted(len(t) for t, _ in found) == [3, 88, 276, 512, 512, 512, 512]
+    state = np.zeros((1, 4))
+    for word in texts[0][:1024]:
+        state = network._advance(state, np.array([word]))[0]
+    assert [np.allclose(s, state[0]) for t, s in found if len(t) == 276] == [True]
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(1)
     rows = [(k, " ".join(rng.choice(["tree", "water", "goes", "under", "the"]) for _ in range(40)) + "." if k % 3 else "| ".join(["buy"] * 40))

@@ -1,8 +1,8 @@
 """Log probability of whole documents under a recurrent language model with a class-factored softmax.
 
-A word's chance is its class's chance, which a gated recurrent network gives from all words before it, times
-its chance within the class.  The most frequent words are classes of their own; the others share a class by the
-highest letter in them, which tells languages apart, and have their smoothed share of the class's count there.
+A word's chance is its class's chance times its chance within the class, and a gated recurrent network gives both from
+all words before it.  That holds for the most frequent words, in classes of about equal frequency.  The others share a
+class by the highest letter in them, which tells languages apart, and have their smoothed share of the class's count there.
 Counts cover every training document: frequent words are known to all tasks, and the rest of each
 document is looked up by a join."""
 
@@ -20,7 +20,7 @@ from vidtally.llm.common import id_fold, most_frequent, read_folder_table, settl
 from vidtally.llm.recurrent import Recurrent
 from vidtally.llm.shingles import split_words, word_hashes
 
-LETTERS = 64  # classes of words that share one
+LETTERS = 64  # classes of rare words that share one
 END = LETTERS  # the class of the end of a text
 SMOOTH = 0.1
 RANGE_BITS = 44  # of a hash below those that find its place among the frequent words
@@ -84,7 +84,7 @@ class Vocabulary:
         self.ends = texts
 
     def look_up(self, word: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and its count, or -1 if the word is not among the frequent ones."""
+        """The network's number for each word, and its count, or -1 if the word is not among the frequent ones."""
         if not len(self.words):
             return kind, np.full(len(word), -1)
         at = self.starts[(word >> RANGE_BITS) + (1 << 63 - RANGE_BITS)]
@@ -100,7 +100,7 @@ class Vocabulary:
         return np.where(known & (self.single[at] >= 0), self.single[at], kind), np.where(known, self.counts[at], -1)
 
     def sequences(self, batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The classes of each text with its end, and text number, hash, class and count of all words."""
+        """The network's words for each text with its end, and text number, hash, network's word and count of all words."""
         found = []
         for low in range(0, max(batch.num_rows, 1), 2048):  # what reading needs beside its result stays small
             text, word, kind = _read(batch.slice(low, 2048))
@@ -115,7 +115,7 @@ def fit_network(docs: DataFrame, words: Vocabulary, rounds: int = 4) -> Recurren
     """Train on all partitions at once and average the weights after each round.
 
     The ids deal the documents out over the rounds, so the network learns from every document once."""
-    model, spark = Recurrent(np.log(words.sizes / max(words.total, 1) + 1e-7)), docs.sparkSession
+    model, spark = Recurrent(words.sizes / max(words.total, 1), END + 1), docs.sparkSession
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((model, words))
 
@@ -138,19 +138,19 @@ def fit_network(docs: DataFrame, words: Vocabulary, rounds: int = 4) -> Recurren
     return model
 
 
-def score_documents(docs: DataFrame, training: DataFrame, own_classes: int = 127, frequent: int = 150_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, own_words: int = 1024, frequent: int = 150_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) with a model of ``training`` (doc_id, text).
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), train_tokens, base_score
     (log10 probability by smoothed word counts alone) and score (log10 probability by the model).  Words are runs of
     characters other than ASCII white space, with A-Z in lower case.  Null and empty texts have only their end.  Without
-    training texts every token is unknown.  Repeated rows are each scored; other columns are ignored."""
+    training texts every token is unknown.  The network knows the ``own_words`` most frequent words one by one.  Repeated rows are each scored; other columns are ignored."""
     counts = settled(training.select("text").mapInArrow(_count, "word long, class long, n long")
                      .groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n")))
     texts = training.count()
     totals = {r[0]: (r[1], r[2]) for r in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect()}
     top = [tuple(r) for r in most_frequent(counts, frequent).select("word", "class", "n").collect()]
-    words = Vocabulary(top, totals, texts, own_classes)
+    words = Vocabulary(top, totals, texts, own_words)
     network = fit_network(training, words)
     shared = docs.sparkSession.sparkContext.broadcast((network, words))
 

@@ -1,7 +1,8 @@
-"""A small gated recurrent network over word classes, in numpy.
+"""A small gated recurrent network over words, in numpy, whose softmax is factored by class.
 
-The state after each word gives the chances of the next word's class.  Training goes back through
-windows of a few words, with the state carried from one window to the next."""
+Words are numbers.  The first ``alone`` of them are classes of their own, and each further ``MEMBERS`` make up one class.
+The state after each word gives the chances of the next word's class, and those of the word within its class.  Training
+goes back through windows of a few words, with the state carried from one window to the next through the whole text."""
 
 from __future__ import annotations
 
@@ -10,7 +11,8 @@ from collections.abc import Sequence
 import numpy as np
 
 WINDOW = 16
-STRETCH = 512
+STRETCH = 512  # words of a long text that are learned in one go, beside its other stretches
+MEMBERS = 32
 BLOCK = 1024  # words whose chances are worked out together
 
 
@@ -19,22 +21,35 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Recurrent:
-    """Weights: ``enter`` by class, ``keep`` from state to gates, ``leave`` from state to classes, ``bias`` of classes."""
-
-    def __init__(self, bias: np.ndarray, hidden: int = 16, seed: int = 3):
-        rng, classes = np.random.default_rng(seed), len(bias)
-        self.hidden, self.learned = hidden, 0  # words that the weights were learned from
-        self.weights = [rng.normal(0, 0.3, (classes, 3 * hidden)), rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
-                        rng.normal(0, 0.05, (hidden, classes)), bias]
+    """Weights: ``enter`` by word, ``keep`` from state to gates, ``leave`` from state to classes, ``bias`` of classes,
+    ``inner`` from state to the members of each class, and ``inner_bias`` of members."""
+
+    def __init__(self, chances: np.ndarray, alone: int, hidden: int = 16, seed: int = 3):
+        rng, words = np.random.default_rng(seed), len(chances)
+        members = np.append(chances[alone:], np.zeros((alone - words) % MEMBERS)).reshape(-1, MEMBERS) + 1e-9
+        shared = members.sum(axis=1, keepdims=True)
+        self.alone, self.hidden, self.learned = alone, hidden, 0  # words that the weights were learned from
+        self.weights = [rng.normal(0, 0.3, (words, 3 * hidden)), rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
+                        rng.normal(0, 0.05, (hidden, alone + len(members))), np.log(np.append(chances[:alone], shared) + 1e-7),
+                        rng.normal(0, 0.05, (len(members), hidden, MEMBERS)), np.log(members / shared)]
         self.weights = [w.astype(np.float32) for w in self.weights]
 
+    def _by_class(self, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
+        """The class of each word, and for each class with members: its number among these, its words' places, and which members they are."""
+        group, member = np.divmod(words.astype(np.int64) - self.alone, MEMBERS)
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(self.weights[5]) + 1))
+        found = [(g, order[a:b], member[order[a:b]]) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return np.where(group < 0, words, self.alone + group), found
+
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
 
     def load(self, flat: np.ndarray) -> Recurrent:
         cuts = np.cumsum([w.size for w in self.weights])[:-1]
         self.weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, cuts), self.weights)]
-        np.clip(self.weights[2], -4, 4, out=self.weights[2])  # so that no sum of exponentials overflows
+        for k in (2, 4):
+            np.clip(self.weights[k], -4, 4, out=self.weights[k])  # so that no sum of exponentials overflows
         return self
 
     def _advance(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -45,7 +60,7 @@ class Recurrent:
         return state + renew * (fresh - state), renew, reset, fresh, past[:, 2 * n:]
 
     def log_likelihood(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """Natural log probability of the class sequence of each text, over its whole length."""
+        """Natural log probability of the words of each text, over its whole length."""
         length = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-length, kind="stable")
         total, state = np.zeros(len(texts)), np.zeros((len(texts), self.hidden), np.float32)
@@ -56,7 +71,8 @@ class Recurrent:
         left = len(texts) - np.cumsum(np.bincount(length))
         # Powers of two and sums by product take half the time of natural powers and sums along rows.
         leave = np.vstack([self.weights[2], self.weights[3]]) * np.float32(np.log2(np.e))
-        ones = np.ones(leave.shape[1], np.float32)
+        inner = np.concatenate([self.weights[4], self.weights[5][:, None]], axis=1) * np.float32(np.log2(np.e))
+        ones = np.ones(max(leave.shape[1], MEMBERS), np.float32)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def look() -> None:
@@ -65,10 +81,15 @@ class Recurrent:
             of = np.concatenate([np.arange(len(w)) for _, w in waiting])
             states = np.column_stack([states, np.ones(len(states), np.float32)])
             found = np.empty(len(of))
+            kind, groups = self._by_class(ahead)
             for low in range(0, len(of), BLOCK):
-                logits, word = states[low:low + BLOCK] @ leave, ahead[low:low + BLOCK]
+                logits, word = states[low:low + BLOCK] @ leave, kind[low:low + BLOCK]
                 own = logits[np.arange(len(word)), word]
-                found[low:low + BLOCK] = own - np.log2(np.exp2(logits, out=logits) @ ones)
+                found[low:low + BLOCK] = own - np.log2(np.exp2(logits, out=logits) @ ones[:leave.shape[1]])
+            for group, rows, member in groups:
+                logits = states[rows] @ inner[group]
+                own = logits[np.arange(len(rows)), member]
+                found[rows] += own - np.log2(np.exp2(logits, out=logits) @ ones[:MEMBERS])
             added = np.bincount(of, found) * np.log(2)
             total[:len(added)] += added
             waiting.clear()
@@ -88,15 +109,27 @@ class Recurrent:
         result[order] = total
         return result
 
+    def _stretches(self, texts: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Every stretch of the texts, with the state that the words before it in its text lead to."""
+        texts = sorted(texts, key=len, reverse=True)
+        length, found = np.array([len(t) for t in texts], np.int64), []
+        state = np.zeros((len(texts), self.hidden), np.float32)
+        for low in range(0, max(length, default=0), STRETCH):
+            found += [(t[low:low + STRETCH], s) for t, s in zip(texts, state)]
+            state = state[:np.count_nonzero(length > low + STRETCH)]
+            if len(state):
+                for word in np.stack([t[low:low + STRETCH] for t in texts[:len(state)]], axis=1):
+                    state = self._advance(state, word)[0]
+        return sorted(found, key=lambda stretch: len(stretch[0]))
+
     def train(self, texts: Sequence[np.ndarray], lanes: int = 48, rate: float = 0.01) -> int:
         """One pass over ``texts``, many side by side; returns the number of words seen."""
         seen = sum(map(len, texts))
-        # Long texts are learned in stretches side by side, each with a fresh state.
-        texts = sorted((t[k:k + STRETCH] for t in texts for k in range(0, len(t), STRETCH)), key=len)
+        stretches = self._stretches(texts)
         mean, square, steps = [[np.zeros_like(w) for w in self.weights] for _ in range(2)] + [0]
-        groups = [texts[k:k + lanes] for k in range(0, len(texts), lanes)]
-        for group in groups:
-            state = np.zeros((len(group), self.hidden), np.float32)
+        for first in range(0, len(stretches), lanes):
+            group, state = zip(*stretches[first:first + lanes])
+            state = np.stack(state)
             words = np.full((-(-len(group[-1]) // WINDOW) * WINDOW, len(group)), -1)
             for k, t in enumerate(group):
                 words[:len(t), k] = t
@@ -112,7 +145,7 @@ class Recurrent:
 
     def _window(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The state after a window, and the slope of its mean loss by every weight; -1 marks the end of a text."""
-        n, (enter, keep, leave, bias) = self.hidden, self.weights
+        n, (enter, keep, leave, bias, inner, inner_bias) = self.hidden, self.weights
         real, known, past, states = words >= 0, np.maximum(words, 0), [], []
         for word, live in zip(known, real):
             after, *gates = self._advance(state, word)
@@ -120,12 +153,21 @@ class Recurrent:
             past.append(gates)
             state = np.where(live[:, None], after, state)
         before, flat = np.concatenate(states), known.ravel()
-        error = before @ leave + bias
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= (error @ np.ones(len(bias), np.float32))[:, None]
-        error[np.arange(len(flat)), flat] -= 1
-        error *= real.reshape(-1, 1)
-        missed = (error @ leave.T).reshape(*words.shape, n)
+        kind, groups = self._by_class(np.where(real.ravel(), flat, 0))
+
+        def errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+            chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+            chance /= (chance @ np.ones(chance.shape[1], np.float32))[:, None]
+            chance[np.arange(len(right)), right] -= 1
+            return chance
+
+        error = errors(before @ leave + bias, kind) * real.reshape(-1, 1)
+        missed, d_inner, d_inner_bias = error @ leave.T, np.zeros_like(inner), np.zeros_like(inner_bias)
+        for group, rows, member in groups:
+            own = errors(before[rows] @ inner[group] + inner_bias[group], member)
+            missed[rows] += own @ inner[group].T
+            d_inner[group], d_inner_bias[group] = before[rows].T @ own, own.sum(axis=0)
+        missed = missed.reshape(*words.shape, n)
         back, come, gone = np.zeros_like(state), [], []
         for k in range(len(words) - 1, -1, -1):
             renew, reset, fresh, inner = past[k]
@@ -136,8 +178,9 @@ class Recurrent:
             come.append(np.hstack([d_renew, d_reset, d_fresh]))
             gone.append(np.hstack([d_renew, d_reset, d_fresh * reset]))
             back = back - live * renew + gone[-1] @ keep.T + missed[k]
-        chosen = np.zeros((len(flat), len(enter)), np.float32)
-        chosen[np.arange(len(flat)), flat] = 1
-        slopes = [chosen.T @ np.concatenate(come[::-1]), before.T @ np.concatenate(gone[::-1]), before.T @ error, error.sum(axis=0)]
+        order, d_enter = np.argsort(flat, kind="stable"), np.zeros_like(enter)
+        new = np.nonzero(np.r_[True, np.diff(flat[order]) != 0])[0]
+        d_enter[flat[order][new]] = np.add.reduceat(np.concatenate(come[::-1])[order], new)
+        slopes = [d_enter, before.T @ np.concatenate(gone[::-1]), before.T @ error, error.sum(axis=0), d_inner, d_inner_bias]
         count = max(int(real.sum()), 1)
         return state, [s / count for s in slopes]
