@@ -48,10 +48,14 @@ class Recurrent:
     def load(self, flat: np.ndarray) -> Recurrent:
         cuts = np.cumsum([w.size for w in self.weights])[:-1]
         self.weights = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(flat, cuts), self.weights)]
-        for k in (2, 4):
-            np.clip(self.weights[k], -4, 4, out=self.weights[k])  # so that no sum of exponentials overflows
+        self._bound()
         return self
 
+    def _bound(self) -> None:
+        """Keep the weights to words and classes so small that no sum of exponentials overflows."""
+        for k in (2, 4):
+            np.clip(self.weights[k], -4, 4, out=self.weights[k])
+
     def _advance(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         n, come, past = self.hidden, self.weights[0][word], state @ self.weights[1]
         gates = _sigmoid(come[:, :2 * n] + past[:, :2 * n])
@@ -122,7 +126,7 @@ class Recurrent:
                     state = self._advance(state, word)[0]
         return sorted(found, key=lambda stretch: len(stretch[0]))
 
-    def train(self, texts: Sequence[np.ndarray], lanes: int = 48, rate: float = 0.01) -> int:
+    def train(self, texts: Sequence[np.ndarray], lanes: int = 256, rate: float = 0.01) -> int:
         """One pass over ``texts``, many side by side; returns the number of words seen."""
         seen = sum(map(len, texts))
         stretches = self._stretches(texts)
@@ -141,6 +145,7 @@ class Recurrent:
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
                     w -= rate * (m / (1 - 0.9 ** steps)) / (np.sqrt(s / (1 - 0.99 ** steps)) + 1e-6)
+                self._bound()
         return seen
 
     def _window(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -156,7 +161,7 @@ class Recurrent:
         kind, groups = self._by_class(np.where(real.ravel(), flat, 0))
 
         def errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
-            chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+            chance = np.exp(logits, out=logits)
             chance /= (chance @ np.ones(chance.shape[1], np.float32))[:, None]
             chance[np.arange(len(right)), right] -= 1
             return chance
@@ -175,8 +180,8 @@ class Recurrent:
             d_fresh = live * renew * (1 - fresh ** 2)
             d_renew = live * (fresh - states[k]) * renew * (1 - renew)
             d_reset = d_fresh * inner * reset * (1 - reset)
-            come.append(np.hstack([d_renew, d_reset, d_fresh]))
-            gone.append(np.hstack([d_renew, d_reset, d_fresh * reset]))
+            come.append(np.concatenate([d_renew, d_reset, d_fresh], axis=1))
+            gone.append(np.concatenate([d_renew, d_reset, d_fresh * reset], axis=1))
             back = back - live * renew + gone[-1] @ keep.T + missed[k]
         order, d_enter = np.argsort(flat, kind="stable"), np.zeros_like(enter)
         new = np.nonzero(np.r_[True, np.diff(flat[order]) != 0])[0]
