@@ -239,6 +239,15 @@ def test_top_products(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_packed_queries_are_not_broadcast(spark):
+    blocks = spark.createDataFrame([(6, 0, b"q"), (6, 1, b"q")], "width int, shard long, queries binary")
+    shards = spark.createDataFrame([(6, 0, b"v"), (6, 1, b"v")], "width int, shard long, vectors binary")
+    pairs = vector_search._paired(blocks, shards)
+    assert pairs.count() == 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_base_scores_and_learning(docs):
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
     rows = {r.doc_id: r for r in language_model.score_documents(docs, docs.where(fold != 0)).collect()}

@@ -149,6 +149,14 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.mapInPandas(run, FOUND)
 
 
+def _paired(blocks: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each block of queries beside the shard that it goes to.
+
+    Always a merge join: packed rows look small to Spark and compress well, so it would else send them to every task
+    through the driver, whose memory they exceed as the table grows."""
+    return blocks.join(shards.hint("merge"), ["width", "shard"])
+
+
 def _pack(rows: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
     """One row per (width, ``key``) with the given columns as packed 64-bit numbers; groups are bounded by the key's choice."""
     schema = f"width int, {key} long, " + ", ".join(f"{n} binary" for n in names.values())
@@ -160,7 +168,7 @@ def _pack(rows: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
     return rows.groupBy("width", key).applyInPandas(run, schema)
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8192, block_rows: int = 512) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8192, block_rows: int = 4096) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``.
 
     Both hold row, vec_id, width and v (whole numbers), as from ``whole_vectors``, and rows are compared
@@ -180,14 +188,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
                                            {"row": "rows", "vec_id": "ids", "v": "vectors"})))
         first = F.col("block") % shards
         start = _pack(asked.withColumn("least", F.lit(int(NOTHING))), "block", names).withColumn("shard", first)
-        found = settled(_search(start.join(packed, ["width", "shard"]), k))
+        found = settled(_search(_paired(start, packed), k))
         reached = (found.groupBy("query_row").agg(F.min("score").alias("least"), F.count("*").alias("n"))
                    .where(F.col("n") == k).select(F.col("query_row").alias("row"), "least"))
         asked = asked.join(reached, "row", "left").fillna({"least": int(NOTHING)})
         every = F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))
         others = F.explode(F.filter(every, lambda s: s != first))
-        rest = settled(_search(_pack(asked, "block", names).withColumn("shard", others)
-                               .repartition("block", "shard").join(packed, ["width", "shard"]), k))
+        rest = settled(_search(_paired(_pack(asked, "block", names).withColumn("shard", others), packed), k))
     finally:
         spark.conf.set(size, before)
     order = W.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "vec_row")
