@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 
 from vidtally import schemas
 from vidtally.plans.store import LOAD_ORDER, LOAD_RESULT, SnapshotStore, append_missing, plan_drop_load
+from vidtally.session import compact_stages
 from vidtally.streaming.upserts import start_stream
 
 def _union_of_sheets() -> T.StructType:
@@ -60,6 +61,10 @@ class DropFileLoader:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.log}/{name}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with compact_stages(self.spark):
+            self._load(batch, batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         done = self._read_log("results", batch_id)
         if done is None or done.limit(1).count() == 0:
             loaded = self._read_log("loaded_files")
@@ -67,11 +72,12 @@ class DropFileLoader:
             if loaded is not None:
                 # A batch stopped after logging its files is planned anew: its own entry does not count.
                 earlier = loaded.where(F.col("batch_id") != batch_id).select("drop_file")
-                rows = rows.join(earlier, "drop_file", "left_anti")
+                rows = rows.join(F.broadcast(earlier), "drop_file", "left_anti")
             arrival = rows.groupBy("drop_file").agg(F.max("file_modified").alias("_arrival"))
             ch, vd = split_sheets(rows)
-            ch = ch.join(arrival, "drop_file")
-            vd = vd.join(arrival, "drop_file")
+            # One row per file: sent to every task, so that the sheets' rows stay where they are.
+            ch = ch.join(F.broadcast(arrival), "drop_file")
+            vd = vd.join(F.broadcast(arrival), "drop_file")
             position = F.struct(F.col("_arrival"), F.col("drop_file"), F.col("sheet_row"))
             plan = plan_drop_load(self.store, ch, vd, position, per_file=True)
             for table in LOAD_ORDER:
