@@ -62,3 +62,8 @@ def test_sites(spark):
     got = {r.site: (r.videos, r.first_day, r.last_day) for r in history.promoted_sites(drops).collect()}
     assert got == {"shop.example": (2, day(0), day(1)), "blog.example": (1, day(0), day(0)), "a-b.example": (1, day(0), day(0)), "no.example": (1, day(0), day(0)),
                    "www.example": (1, day(4), day(4))}
+
+
+def test_texts_are_shuffled_once(spark, sf0001):
+    plan = history.video_history_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Union")[0].count("Exchange") == 1

@@ -25,7 +25,9 @@ def video_history(drop_videos: DataFrame, video_pulls: DataFrame) -> DataFrame:
     pulled = flatten_video_pulls(video_pulls).select("video_id", "ExtractionDay", F.struct(
         F.lit(1).alias("source"), F.lit(None).cast("date").alias("file_day"), F.lit(None).cast("string").alias("drop_file"),
         F.lit(None).cast("int").alias("sheet_row"), *texts).alias("_row"))
-    days = dropped.union(pulled).groupBy("video_id", "ExtractionDay").agg(F.min("_row").alias("_row")).select(
+    # Texts are dealt out once, by video, which serves all steps below.  Sorted first, a video's texts lie together and compress well.
+    rows = dropped.union(pulled).sortWithinPartitions("video_id", "ExtractionDay").repartition("video_id")
+    days = rows.groupBy("video_id", "ExtractionDay").agg(F.min_by("_row", "_row").alias("_row")).select(
         "video_id", "ExtractionDay", F.struct("_row.title", "_row.descr", "_row.duration").alias("_now"))
     series = Window.partitionBy("video_id").orderBy("ExtractionDay")
     numbered = days.select("*", F.lag("_now").over(series).alias("_before"), F.row_number().over(series).alias("_at"),
