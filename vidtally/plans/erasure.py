@@ -74,7 +74,7 @@ def _kept_rows(store: SnapshotStore, table: str, ids: list[str], videos: DataFra
 
 def _replace(store: SnapshotStore, table: str, rows: DataFrame) -> None:
     # All old files have to go, also those of days without any row left.
-    w = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
     if PARTITION.get(table):
         w = w.partitionBy(PARTITION[table])
     w.parquet(store.path(table))
@@ -102,7 +102,7 @@ def forget_channels(store: SnapshotStore, channel_ids: Iterable[str], run: str)
         if (table, "written") not in done:
             if videos is None and table in ("video_variables", "video_pulls"):
                 videos = cut_lineage(videos_to_forget(store, ids), "videos to forget")
-            _kept_rows(store, table, ids, videos).write.mode("overwrite").parquet(path)
+            _kept_rows(store, table, ids, videos).write.mode("overwrite").option("compression", "zstd").parquet(path)
             kept, changed = spark.read.parquet(path).agg(F.count(F.lit(1)), F.count_if("_changed")).first()
             done[table, "written"] = (store.read(table).count() - kept, changed, kept)
             note(table, "written", done[table, "written"])
