@@ -72,6 +72,21 @@ def test_workbook_reader(spark, tmp_path):
     ]
 
 
+def test_workbook_on_disk_is_not_loaded_whole(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from vidtally.sources.workbook import read_workbooks
+
+    _tiny_xlsx(tmp_path / "Extraction_2025-01-01 (1).xlsx")
+    limit = "spark.sql.sources.binaryFile.maxLength"  # Spark refuses to load longer files
+    spark.conf.set(limit, "100")
+    try:
+        rows = read_workbooks(spark, str(tmp_path), "videos", T.StructType([T.StructField("video_id", T.StringType())])).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted(r.video_id for r in rows) == ["v1", "v2"]
+
+
 def test_job_registry_builds_plans(spark, sf0001):
     from vidtally.jobs import JOBS
 
